@@ -73,3 +73,38 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     return numbered.groupBy(key, "session_no").agg(
         F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_rows").alias("rows")
     )
+
+
+def suffix_min(df: DataFrame, key: str, order: str, value: str, chunk: int = 4096) -> DataFrame:
+    """Add ``after_<value>``: the least ``value`` over rows of the same key with a greater ``order``.
+
+    ``order`` must be an integer column, unique per key. Rows are split into chunks of ``chunk``
+    consecutive ``order`` values; windows run per chunk, and only one minimum per chunk is ordered
+    across the key, so no task holds a whole key.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    inner = Window.partitionBy(key, "_chunk").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_local", F.min(value).over(inner))
+    per_chunk = chunked.groupBy(key, "_chunk").agg(F.min(value).alias("_cmin"))
+    across = Window.partitionBy(key).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = per_chunk.select(key, "_chunk", F.min("_cmin").over(across).alias("_later"))
+    return local.join(later, [key, "_chunk"], "left").select(
+        *df.columns, F.least(F.col("_local"), F.col("_later")).alias(f"after_{value}")
+    )
+
+
+def dense_index(df: DataFrame, order: list[F.Column]) -> DataFrame:
+    """Add ``row_index`` (0, 1, 2, ...) in a total ``order`` without moving all rows to one task.
+
+    The rows are range-partitioned and sorted; the row count of every partition (one small row
+    each) gives each partition its starting offset, added to the position within the partition.
+    """
+    sorted_df = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
+    )
+    counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    return sorted_df.join(offsets, "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("row_index")
+    )
