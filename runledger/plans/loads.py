@@ -170,6 +170,11 @@ def load_operations(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "operations")
 
 
+def load_report_query_of(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The per-load report of landed pages against their load requests."""
+    return load_report(stage(pages), requests)
+
+
 def load_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Report every load request: pages landed, failed pages, records processed and acceptance."""
     pages, requests = T.landed_pages(spark, root), T.load_requests(spark, root)

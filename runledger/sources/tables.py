@@ -110,3 +110,31 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+_DDL_TYPES = {
+    "string": "STRING",
+    "timestamp_ntz": "TIMESTAMP_NTZ",
+    "decimal(38,0)": "DECIMAL(38,0)",
+    "double": "DOUBLE",
+}
+
+
+def table_ddl(name: str, path: str, spec: EntitySpec) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for an entity table with its declared types and NOT NULL id."""
+    cols = []
+    for field in spec.schema.fields:
+        kind = _DDL_TYPES[field.dataType.simpleString()]
+        cols.append(f"`{field.name}` {kind}{'' if field.nullable else ' NOT NULL'}")
+    return f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet LOCATION '{path}'"
+
+
+def create_if_missing(spark: SparkSession, name: str, path: str, spec: EntitySpec) -> DataFrame:
+    """Create the typed table unless it exists; existing rows are kept. Returns the table."""
+    spark.sql(table_ddl(name, path, spec))
+    return spark.table(name)
+
+
+def insert_rows(spark: SparkSession, name: str, rows: DataFrame, spec: EntitySpec) -> None:
+    """Append rows to a table in its column order."""
+    rows.select(*spec.columns).write.insertInto(name)
