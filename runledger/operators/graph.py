@@ -55,31 +55,30 @@ def longest_chains(nodes: DataFrame, edges: DataFrame, weight: str | None = None
         F.lit(0).cast("bigint").alias("done"), F.lit(None).cast("int").alias("succ_depth"),
         F.lit(None).cast("double").alias("succ_path"),
     )
-    fresh = state.where(F.col("outdeg") == 0).select(
-        "id", F.lit(0).alias("depth"), F.col("w").alias("path")
-    )
-    fresh = _cut(fresh)
+    state = _cut(state)
+    fresh = state.where(F.col("outdeg") == 0).select("id", F.lit(0).alias("depth"), F.col("w").alias("path"))
     resolved = fresh
-    state = _cut(state.join(fresh.select("id"), "id", "left_anti"))
-    while not fresh.isEmpty():
+    state = state.where(F.col("outdeg") > 0)
+    while True:
         bumps = (
             edges.join(fresh.select(F.col("id").alias("dst"), "depth", "path"), "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.count("*").alias("n"), F.max("depth").alias("d"), F.max("path").alias("p"))
         )
-        updated = state.join(bumps, "id", "left").select(
+        updated = _cut(state.join(bumps, "id", "left").select(
             "id", "w", "outdeg",
             (F.col("done") + F.coalesce("n", F.lit(0))).alias("done"),
             F.greatest("succ_depth", "d").alias("succ_depth"),
             F.greatest("succ_path", "p").alias("succ_path"),
-        )
-        updated = _cut(updated)
+        ))
         ready = F.col("done") == F.col("outdeg")
-        fresh = _cut(updated.where(ready).select(
+        fresh = updated.where(ready).select(
             "id", (F.col("succ_depth") + 1).alias("depth"), (F.col("w") + F.col("succ_path")).alias("path")
-        ))
+        )
+        if fresh.isEmpty():
+            break
         resolved = resolved.unionByName(fresh)
-        state = _cut(updated.where(~ready))
+        state = updated.where(~ready)
     return nodes.select("id").join(resolved, "id", "left").select("id", "depth", "path")
 
 
