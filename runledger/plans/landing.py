@@ -66,7 +66,7 @@ def duplicate_page_files(spark: SparkSession, root: str) -> DataFrame:
     Repeated pages are found from the file metadata alone; only their bodies are then read and
     compared, byte for byte.
     """
-    pages = _pages(spark, root)
+    pages = T.landed_pages(spark, root, parse=False)
     repeated = pages.groupBy("load_id", "page").agg(F.count("*").alias("files")).where(F.col("files") >= 2)
     copies = pages.join(repeated.select("load_id", "page"), ["load_id", "page"], "left_semi")
     return copies.groupBy("load_id", "page").agg(
@@ -160,7 +160,7 @@ GROUP BY r.load_id, r.entity, r.requested_at
 
 def page_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per load: files landed, first and last landing time and the lag after the request."""
-    files = _pages(spark, root).groupBy("load_id").agg(
+    files = T.landed_pages(spark, root, parse=False).groupBy("load_id").agg(
         F.count("*").alias("files"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
     )
     return T.load_requests(spark, root).join(files, "load_id").select(
@@ -186,7 +186,7 @@ def late_files(spark: SparkSession, root: str) -> DataFrame:
     loads can start, so only files landed after that bound are checked, by a range join over day
     buckets between the bound and t (no cross join).
     """
-    files = _pages(spark, root).select("file_path", "entity", "load_id", "page", "landed_at")
+    files = T.landed_pages(spark, root, parse=False).select("file_path", "entity", "load_id", "page", "landed_at")
     loads = files.groupBy("entity", "load_id").agg(F.min("landed_at").alias("first_arrival"))
     bound = suffix_min(loads, "entity", "load_id", "first_arrival")
     candidates = (

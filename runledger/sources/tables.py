@@ -76,8 +76,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_landed_pages(spark, table_path(root, "landed_pages")))
+def landed_pages(spark: SparkSession, root: str, parse: bool = True) -> DataFrame:
+    """The landed-pages table; spread over all cores when its bodies are going to be parsed."""
+    pages = read_landed_pages(spark, table_path(root, "landed_pages"))
+    return spread(pages) if parse else pages
 
 
 def load_requests(spark: SparkSession, root: str) -> DataFrame:
