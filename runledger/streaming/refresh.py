@@ -3,12 +3,17 @@
 Landed files arrive as rows of the landed-pages schema in Parquet files dropped into a landing
 folder (one or more landed files per dropped file). A Structured Streaming query with a declared
 schema stages every new landed file (parse, flatten, type) and appends the rows to an append-only
-record history keyed by ``(load_id, page, position)``; its checkpoint makes a restart neither skip
-nor repeat a file. After the stream has caught up, the current table is published as a new
-version computed from the history with the batch load rules: loads take effect by ``load_id``,
-never by arrival, and a load that fails (even after part of it was taken in) contributes
-nothing. The history is never rewritten, and publishing the same history twice gives the same
-table.
+record history keyed by ``(load_id, page, position)``, each row stamped with the micro-batch time
+that took it in; its checkpoint makes a restart neither skip nor repeat a file. After the stream
+has caught up, the current table is published as a new version with the batch load rules: loads
+take effect by ``load_id``, never by arrival, and a load that fails (even after part of it was
+taken in) contributes nothing. The history is never rewritten.
+
+Publishing is incremental. A new file can change the outcome only of ids in its own load (the
+load may now be rejected, or hold a later version), so only the ids of loads that received files
+since the last publish are recomputed from the history; every other id keeps its rows from the
+previous version. Publishing with nothing new taken in writes nothing and returns the previous
+version.
 """
 
 from __future__ import annotations
@@ -20,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.entities import EntitySpec
-from runledger.plans.loads import load_report, merged_table
-from runledger.plans.staging import stage
+from runledger.plans.loads import load_report, merged_table, winners
+from runledger.plans.staging import record_rows, stage
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, read_entity_table, write_table
 
 
@@ -59,6 +64,7 @@ class IncrementalRefresh:
         """Stage every landed file not yet taken in and append it to the history; then stop."""
         query = (
             stage(self.stream(spark), [self.spec])
+            .withColumn("taken_in_at", F.current_timestamp())
             .writeStream.format("parquet")
             .option("path", self.history_dir)
             .option("checkpointLocation", self.checkpoint_dir)
@@ -71,14 +77,53 @@ class IncrementalRefresh:
         return spark.read.parquet(self.history_dir)
 
     def publish(self, spark: SparkSession, requests: DataFrame, stored: DataFrame) -> DataFrame:
-        """Compute the current table from the whole history and write it as a new version."""
+        """Write the current table as a new version, recomputing only the ids new files touched."""
         history = self.history(spark)
-        report = load_report(history, requests.where(F.col("entity") == self.spec.name))
-        table = merged_table(history, report, requests, stored, self.spec)
-        version = self._next_version(spark)
-        path = os.path.join(self.versions_dir, f"v={version:08d}")
+        through = history.agg(F.max("taken_in_at").alias("t")).first()["t"]
+        previous = self._latest(spark)
+        if previous is not None and previous[1] == through:
+            return read_entity_table(spark, previous[0], self.spec)
+        spec = self.spec
+        report = load_report(history, requests.where(F.col("entity") == spec.name))
+        if previous is None or previous[1] is None:
+            # Nothing published yet, or the last version covered no history: compute it whole.
+            table = merged_table(history, report, requests, stored, spec)
+        else:
+            touched = history.where(F.col("taken_in_at") > F.lit(previous[1])).select("load_id").distinct()
+            affected = (
+                record_rows(history).join(touched, "load_id", "left_semi")
+                .where(F.col("id").isNotNull()).select("id").distinct()
+            )
+            recomputed = winners(history.join(affected, "id", "left_semi"), report, requests, spec).select(
+                *spec.columns)
+            fallback = stored.select(*spec.columns).join(affected, "id", "left_semi").join(
+                recomputed.select("id"), "id", "left_anti")
+            kept = read_entity_table(spark, previous[0], spec).join(affected, "id", "left_anti")
+            table = kept.unionByName(recomputed).unionByName(fallback)
+        path = os.path.join(self.versions_dir, f"v={self._next_version(spark):08d}")
         write_table(table, path)
-        return read_entity_table(spark, path, self.spec)
+        spark.createDataFrame([(through,)], "through timestamp").write.parquet(os.path.join(path, "_through"))
+        return read_entity_table(spark, path, spec)
+
+    def _fs(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _latest(self, spark: SparkSession):
+        """(path, taken-in time it covers) of the newest complete version, or None.
+
+        A version is complete once its ``_through`` marker is written, after the table itself.
+        """
+        number = self._next_version(spark) - 1
+        while number > 0:
+            path = os.path.join(self.versions_dir, f"v={number:08d}")
+            marker = os.path.join(path, "_through")
+            fs, done = self._fs(spark, os.path.join(marker, "_SUCCESS"))
+            if fs.exists(done):
+                return path, spark.read.parquet(marker).first()["through"]
+            number -= 1
+        return None
 
     def refresh(self, spark: SparkSession, requests: DataFrame, stored: DataFrame) -> DataFrame:
         """Take in new files and publish the current table."""
@@ -86,9 +131,7 @@ class IncrementalRefresh:
         return self.publish(spark, requests, stored)
 
     def _next_version(self, spark: SparkSession) -> int:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.versions_dir)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = self._fs(spark, self.versions_dir)
         if not fs.exists(path):
             return 1
         names = [s.getPath().getName() for s in fs.listStatus(path)]
