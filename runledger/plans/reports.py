@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from runledger.entities import ENTITIES
 from runledger.operators.merge import delete_where, key_violations, update_where
-from runledger.operators.sequence import sessions, with_previous
+from runledger.operators.sequence import rank_within, sessions, with_previous
 from runledger.sources import tables as T
 
 STORED = {"stored_pipeline_runs": "pipeline_runs", "stored_task_runs": "task_runs", "stored_operations": "operations"}
@@ -247,15 +247,12 @@ WHERE d.duration_seconds > p.p95_seconds
 def nearest_rank_percentile(values: DataFrame, key: str, value: str, fraction: float) -> DataFrame:
     """Exact nearest-rank percentile per key: the least value with at least ``fraction`` at or below.
 
-    Values are first counted per ``(key, value)`` with map-side combine, so only distinct values
-    are ordered; returns ``key, n, value``.
+    That is the value at rank ``ceil(fraction * n)`` in ascending order; ranks come from a global
+    range-partitioned sort, so no task holds a whole key. Returns ``key, n, value``.
     """
-    counts = values.groupBy(key, value).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    totals = Window.partitionBy(key)
-    ranked = counts.select(key, value, F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(totals).alias("n"))
-    hit = ranked.where(F.col("_cum") >= F.ceil(F.col("n") * F.lit(fraction)))
-    return hit.groupBy(key).agg(F.first("n").alias("n"), F.min(value).alias(value))
+    ranked = rank_within(values.select(key, value), key, value)
+    hit = ranked.where(F.col("rank") == F.greatest(F.ceil(F.col("key_rows") * F.lit(fraction)), F.lit(1)))
+    return hit.select(key, F.col("key_rows").alias("n"), value)
 
 
 def sla_breaches(spark: SparkSession, root: str, fraction: float = 0.95, min_runs: int = 20) -> DataFrame:
