@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.workspace import scratch_root
+from runledger.workspace import materialize, materialize_counted
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one round's result to the shared checkpoint folder and continue from the files."""
+    return materialize(df, df.sparkSession, "graph")
 
 
 def dependency_pairs(ops: DataFrame) -> DataFrame:
@@ -32,13 +32,16 @@ def dependency_pairs(ops: DataFrame) -> DataFrame:
 
 
 def graph(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (distinct ids) and edges ``src -> dst`` between known nodes, self edges included."""
-    nodes = ops.select("id").where(F.col("id").isNotNull()).distinct()
+    """Nodes (distinct ids) and edges ``src -> dst`` between known nodes, self edges included.
+
+    Both are written out once, since every round of an iteration reads them again.
+    """
+    nodes = _cut(ops.select("id").where(F.col("id").isNotNull()).distinct())
     pairs = dependency_pairs(ops)
     edges = pairs.join(nodes.select(F.col("id").alias("depends_on")), "depends_on", "left_semi").select(
         F.col("id").alias("src"), F.col("depends_on").alias("dst")
     )
-    return nodes, edges
+    return nodes, _cut(edges)
 
 
 def longest_chains(nodes: DataFrame, edges: DataFrame, weight: str | None = None) -> DataFrame:
@@ -65,20 +68,20 @@ def longest_chains(nodes: DataFrame, edges: DataFrame, weight: str | None = None
             .groupBy(F.col("src").alias("id"))
             .agg(F.count("*").alias("n"), F.max("depth").alias("d"), F.max("path").alias("p"))
         )
-        updated = _cut(state.join(bumps, "id", "left").select(
-            "id", "w", "outdeg",
-            (F.col("done") + F.coalesce("n", F.lit(0))).alias("done"),
+        done = F.col("done") + F.coalesce("n", F.lit(0))
+        updated, n_ready = materialize_counted(state.join(bumps, "id", "left").select(
+            "id", "w", "outdeg", done.alias("done"),
             F.greatest("succ_depth", "d").alias("succ_depth"),
             F.greatest("succ_path", "p").alias("succ_path"),
-        ))
-        ready = F.col("done") == F.col("outdeg")
-        fresh = updated.where(ready).select(
+            (done == F.col("outdeg")).alias("_ready"),
+        ), edges.sparkSession, "graph", "_ready")
+        if n_ready == 0:
+            break
+        fresh = updated.where("_ready").select(
             "id", (F.col("succ_depth") + 1).alias("depth"), (F.col("w") + F.col("succ_path")).alias("path")
         )
-        if fresh.isEmpty():
-            break
         resolved = resolved.unionByName(fresh)
-        state = updated.where(~ready)
+        state = updated.where(~F.col("_ready")).drop("_ready")
     return nodes.select("id").join(resolved, "id", "left").select("id", "depth", "path")
 
 
@@ -87,22 +90,23 @@ def reachable(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
 
     With ``starts`` (a DataFrame of ``id``) only pairs whose ``src`` is a start are produced.
     """
-    base = edges.select("src", "dst").distinct()
-    frontier = base if starts is None else base.join(starts.select(F.col("id").alias("src")), "src", "left_semi")
-    frontier = _cut(frontier)
+    base = _cut(edges.select("src", "dst").distinct())
+    frontier = base if starts is None else _cut(base.join(starts.select(F.col("id").alias("src")), "src", "left_semi"))
     closure = frontier
-    while not frontier.isEmpty():
+    while True:
         step = frontier.join(base.select(F.col("src").alias("dst"), F.col("dst").alias("next")), "dst").select(
             "src", F.col("next").alias("dst")
         ).distinct()
-        frontier = _cut(step.join(closure, ["src", "dst"], "left_anti"))
-        closure = _cut(closure.unionByName(frontier))
-    return closure
+        frontier, n_new = materialize_counted(step.join(closure, ["src", "dst"], "left_anti"), edges.sparkSession,
+                                              "closure")
+        if n_new == 0:
+            return closure
+        closure = closure.unionByName(frontier)
 
 
 def trim_acyclic(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges among nodes that can lie on a cycle: repeatedly drop nodes with no in- or out-edge."""
-    current = _cut(edges.select("src", "dst").distinct())
+    current, n_current = materialize_counted(edges.select("src", "dst").distinct(), edges.sparkSession, "core")
     while True:
         has_out = current.select(F.col("src").alias("id")).distinct()
         has_in = current.select(F.col("dst").alias("id")).distinct()
@@ -110,10 +114,10 @@ def trim_acyclic(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         kept = current.join(both.select(F.col("id").alias("src")), "src", "left_semi").join(
             both.select(F.col("id").alias("dst")), "dst", "left_semi"
         )
-        kept = _cut(kept)
-        if kept.count() == current.count():
+        kept, n_kept = materialize_counted(kept, edges.sparkSession, "core")
+        if n_kept == n_current:
             return kept
-        current = kept
+        current, n_current = kept, n_kept
 
 
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:

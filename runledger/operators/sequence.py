@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.workspace import scratch_root
+from runledger.workspace import materialize
 
 BUCKET_SECONDS = 3600
 
@@ -98,14 +98,13 @@ def suffix_min(df: DataFrame, key: str, order: str, value: str, chunk: int = 409
 def dense_index(df: DataFrame, order: list[F.Column]) -> DataFrame:
     """Add ``row_index`` (0, 1, 2, ...) in a total ``order`` without moving all rows to one task.
 
-    The rows are range-partitioned, sorted, numbered once and checkpointed; the row count of
+    The rows are range-partitioned, sorted, numbered once and written out; the row count of
     every partition (one small row each) gives each partition its starting offset, added to the
     position within the partition.
     """
-    scratch_root(df.sparkSession)
-    sorted_df = df.orderBy(*order).select(
+    sorted_df = materialize(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
-    ).checkpoint(eager=True)
+    ), df.sparkSession, "indexed")
     counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -118,15 +117,14 @@ def rank_within(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``rank`` (1, 2, ... in ``value`` order within each key) and ``key_rows``.
 
     The rows are range-partitioned and sorted by ``(key, value)``, which splits a hot key over
-    many tasks, and numbered once; the numbered rows are checkpointed so that the counts and the
+    many tasks, and numbered once; the numbered rows are written out so that the counts and the
     rows they are joined back to come from the same partition layout. Each task counts its rows
     per key (one small row per task and key); a key's offset in a task is the number of its rows
     in earlier tasks. Rows that tie on ``value`` get consecutive ranks in an arbitrary order.
     """
-    scratch_root(df.sparkSession)
-    sorted_df = df.orderBy(key, value).select(
+    sorted_df = materialize(df.orderBy(key, value).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
-    ).checkpoint(eager=True)
+    ), df.sparkSession, "ranked")
     stats = sorted_df.groupBy("_part", key).agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(

@@ -52,13 +52,13 @@ def stage(pages: DataFrame, specs: list[EntitySpec] | None = None) -> DataFrame:
     specs = list(ENTITIES.values()) if specs is None else specs
     names = [s.name for s in specs]
     files = parse_files(pages.where(F.col("entity").isin(names)))
-    results = F.when(F.col("valid"), J.results_array(F.col("doc")))
-    exploded = files.select(
-        *FILE_COLUMNS,
-        "parsed",
-        "valid",
-        F.coalesce(F.size(results), F.lit(0)).cast("bigint").alias("n_records"),
-        F.posexplode_outer(results).alias("position", "rec"),
+    # The results array and its size are file-level: computed once per file, before the explode
+    # (an expression beside a generator would be evaluated again for every record).
+    per_file = files.select(
+        *FILE_COLUMNS, "parsed", "valid", F.when(F.col("valid"), J.results_array(F.col("doc"))).alias("_results")
+    ).select("*", F.coalesce(F.size("_results"), F.lit(0)).cast("bigint").alias("n_records"))
+    exploded = per_file.select(
+        *FILE_COLUMNS, "parsed", "valid", "n_records", F.posexplode_outer("_results").alias("position", "rec")
     )
     rec = F.col("rec")
     typed = []

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -42,3 +43,14 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, spark: SparkSession, name: str, flag: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning how many rows were written (or had ``flag`` true).
+
+    The count is an observed metric of the write itself, so it costs no second job.
+    """
+    obs = Observation(name)
+    counted = F.count(F.lit(1)) if flag is None else F.count(F.when(F.col(flag), 1))
+    out = materialize(df.observe(obs, counted.alias("n")), spark, name)
+    return out, obs.get["n"]
