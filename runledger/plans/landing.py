@@ -14,6 +14,7 @@ from runledger.functions import json as J
 from runledger.operators import pages as P
 from runledger.operators.merge import latest_per_key
 from runledger.operators.sequence import dense_index, suffix_min
+from runledger.plans.staging import records_once, stage_and_write
 from runledger.sources import tables as T
 from runledger.workspace import new_folder
 
@@ -230,3 +231,20 @@ def export_pages(spark: SparkSession, root: str) -> DataFrame:
     """Publish the stored pipeline-run table as API-shaped JSON pages of 100 records."""
     return published_pages(T.stored(spark, root, "pipeline_runs"))
 
+
+
+def load_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why loads are rejected: per load, how many records lack a usable id and which fields fail.
+
+    One row per load and reason: ``not_object``, ``missing_id``, ``null_id``, or the camelCase
+    key of a field whose value does not convert. Copies of a page count once.
+    """
+    staged = stage_and_write(spark, _pages(spark, root))
+    recs = records_once(staged).select(
+        "entity", "load_id", F.array_union(
+            F.when(F.col("problem").isNotNull(), F.array("problem")).otherwise(F.array().cast("array<string>")),
+            F.coalesce("bad_fields", F.array().cast("array<string>")),
+        ).alias("reasons"),
+    )
+    return recs.select("entity", "load_id", F.explode("reasons").alias("reason")).groupBy(
+        "load_id", "entity", "reason").agg(F.count("*").alias("records"))

@@ -809,3 +809,58 @@ def status_value_counts(spark: SparkSession, root: str) -> DataFrame:
     return u.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows")).select(
         "table_name", "column_name", "value", F.upper(_trim_ws(F.col("value"))).alias("normalized"), "rows"
     )
+
+
+# Further reports --------------------------------------------------------------------------------
+
+TASK_RETRY_OUTCOMES_SQL = """
+SELECT task_id, count(*) AS retried_runs,
+       count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded, count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       CASE WHEN count(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED')) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS DOUBLE)
+                 / count(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED')) END AS recovery_rate,
+       max(number_of_attempts) AS max_attempts
+FROM stored_task_runs WHERE task_id IS NOT NULL AND number_of_attempts > 1 GROUP BY 1
+"""
+
+
+def task_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per task definition: task runs that needed retries and how often the retries recovered."""
+    s = F.col("status")
+    finished = _count_if(s.isin("SUCCESS", "FAILED"))
+    return (
+        _tasks(spark, root)
+        .where(F.col("task_id").isNotNull() & (F.col("number_of_attempts") > 1))
+        .groupBy("task_id")
+        .agg(F.count("*").alias("retried_runs"), _count_if(s == "SUCCESS").alias("succeeded"),
+             _count_if(s == "FAILED").alias("failed"), finished.alias("_finished"),
+             F.max("number_of_attempts").alias("max_attempts"))
+        .select("task_id", "retried_runs", "succeeded", "failed",
+                F.when(F.col("_finished") > 0, F.col("succeeded") / F.col("_finished")).alias("recovery_rate"),
+                "max_attempts")
+    )
+
+
+ACCOUNT_FRESHNESS_SQL = """
+WITH u AS (
+  SELECT account_id, 'stored_pipeline_runs' AS table_name, updated_at AS changed_at, loaded_at FROM stored_pipeline_runs
+  UNION ALL SELECT account_id, 'stored_task_runs', updated_at, loaded_at FROM stored_task_runs
+  UNION ALL SELECT account_id, 'stored_operations', inserted_at, loaded_at FROM stored_operations
+)
+SELECT account_id, table_name, count(*) AS rows, max(changed_at) AS latest_change, max(loaded_at) AS latest_load,
+       CAST(date_diff('microsecond', max(changed_at), max(loaded_at)) AS DOUBLE) / 1e6 AS lag_seconds
+FROM u GROUP BY 1, 2
+"""
+
+
+def account_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and stored table: newest change, newest load and their lag, to spot stalled feeds."""
+    parts = []
+    for name, df in _stored_tables(spark, root).items():
+        change = ENTITIES[STORED[name]].change_column
+        parts.append(df.select("account_id", F.lit(name).alias("table_name"), F.col(change).alias("changed_at"),
+                               "loaded_at"))
+    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return u.groupBy("account_id", "table_name").agg(
+        F.count("*").alias("rows"), F.max("changed_at").alias("latest_change"), F.max("loaded_at").alias("latest_load")
+    ).withColumn("lag_seconds", _seconds_between(F.col("latest_change"), F.col("latest_load")))

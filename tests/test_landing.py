@@ -174,3 +174,22 @@ def test_export_pages_round_trip(spark, tables):
     fmt = lambda t: None if pd.isna(t) else pd.Timestamp(t).strftime("%Y-%m-%dT%H:%M:%S.%f")
     want = [(r.id, r.run_status, fmt(r.created_at)) for r in stored.itertuples(index=False)]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_load_rejection_reasons(spark, tables):
+    acc = {}
+    for row, _, rec in brute.records(_pages(tables)):
+        spec = ENTITIES[row.entity]
+        reasons = []
+        if not isinstance(rec, dict):
+            reasons.append("not_object")
+        elif "id" not in rec:
+            reasons.append("missing_id")
+        elif rec["id"] is None:
+            reasons.append("null_id")
+        if isinstance(rec, dict):
+            reasons += [f.key for f in spec.fields if brute.convert(rec.get(f.key, brute.MISSING), f.kind)[1]]
+        for r in reasons:
+            acc[(row.load_id, row.entity, r)] = acc.get((row.load_id, row.entity, r), 0) + 1
+    want = [(l, e, r, n) for (l, e, r), n in acc.items()]
+    _check(spark_rows(L.load_rejection_reasons(spark, tables)), norm_rows(want))

@@ -48,3 +48,16 @@ def test_report_matches_sql(spark, tables, query, sql):
     got = spark_rows(query(spark, tables))
     want = duckdb_rows(tables, sql)
     assert same_multiset(got, want), diff(got, want)
+
+
+EXTRA = [
+    (R.task_retry_outcomes, R.TASK_RETRY_OUTCOMES_SQL),
+    (R.account_freshness, R.ACCOUNT_FRESHNESS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", EXTRA, ids=[q.__name__ for q, _ in EXTRA])
+def test_extra_report_matches_sql(spark, tables, query, sql):
+    got = spark_rows(query(spark, tables))
+    want = duckdb_rows(tables, sql)
+    assert same_multiset(got, want), diff(got, want)
