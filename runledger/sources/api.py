@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -20,12 +21,17 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, load_requests, read_landed_pages
 from runledger.workspace import new_folder
 
+# The fetch functions travel to the Python workers by value, so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN_ENV = "RUNLEDGER_API_TOKEN"
 BASE_URL_CONF = "runledger.api.base_url"
 TIMEOUT_SECONDS = 30
