@@ -26,7 +26,7 @@ from runledger.functions import json as J
 from runledger.operators.merge import append_rows, latest_per_key, upsert_by_key
 from runledger.plans.staging import file_rows, record_rows, records_once, stage, stage_and_write
 from runledger.sources import tables as T
-from runledger.workspace import new_folder
+from runledger.workspace import materialize, new_folder
 
 REPORT_COLUMNS = ["load_id", "entity", "pages", "failed_pages", "processed", "accepted", "message"]
 ORIGIN = ["load_id", "page", "position"]
@@ -89,8 +89,12 @@ def winners(staged: DataFrame, report: DataFrame, requests: DataFrame, spec: Ent
 
 def merged_table(staged: DataFrame, report: DataFrame, requests: DataFrame, stored: DataFrame,
                  spec: EntitySpec) -> DataFrame:
-    """The stored table with every accepted winner inserted or overwriting all rows of its id."""
-    latest = winners(staged, report, requests, spec).select(*spec.columns)
+    """The stored table with every accepted winner inserted or overwriting all rows of its id.
+
+    The winners are written once: the anti join reads their ids and the union their rows, so the
+    shuffle by id that picks them runs a single time.
+    """
+    latest = materialize(winners(staged, report, requests, spec).select(*spec.columns), staged.sparkSession, "winners")
     return upsert_by_key(stored.select(*spec.columns), latest, "id")
 
 
@@ -276,9 +280,9 @@ def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     pages, requests, stored = _inputs(spark, root, spec.name)
     staged = stage_and_write(spark, pages.where(F.col("entity") == spec.name), [spec])
     report = load_report(staged, requests.where(F.col("entity") == spec.name))
-    win = winners(staged, report, requests, spec).select(
+    win = materialize(winners(staged, report, requests, spec).select(
         "id", F.col("updated_at").alias("kept_updated_at"), F.col("load_id").alias("kept_load_id")
-    )
+    ), spark, "winners")
     seen = accepted_records(staged, report, spec).select("id", "updated_at", "load_id").unionByName(
         stored.select("id", "updated_at", F.lit(None).cast("bigint").alias("load_id"))
     )

@@ -28,6 +28,7 @@ from runledger.entities import EntitySpec
 from runledger.plans.loads import load_report, merged_table, winners
 from runledger.plans.staging import record_rows, stage
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, read_entity_table, write_table
+from runledger.workspace import materialize
 
 
 @dataclass
@@ -90,12 +91,12 @@ class IncrementalRefresh:
             table = merged_table(history, report, requests, stored, spec)
         else:
             touched = history.where(F.col("taken_in_at") > F.lit(previous[1])).select("load_id").distinct()
-            affected = (
+            affected = materialize(
                 record_rows(history).join(touched, "load_id", "left_semi")
-                .where(F.col("id").isNotNull()).select("id").distinct()
-            )
-            recomputed = winners(history.join(affected, "id", "left_semi"), report, requests, spec).select(
-                *spec.columns)
+                .where(F.col("id").isNotNull()).select("id").distinct(), spark, "affected")
+            recomputed = materialize(
+                winners(history.join(affected, "id", "left_semi"), report, requests, spec).select(*spec.columns),
+                spark, "winners")
             fallback = stored.select(*spec.columns).join(affected, "id", "left_semi").join(
                 recomputed.select("id"), "id", "left_anti")
             kept = read_entity_table(spark, previous[0], spec).join(affected, "id", "left_anti")
