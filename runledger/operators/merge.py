@@ -38,6 +38,22 @@ def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(rows.select(*target.columns))
 
 
+def insert_rows(target: DataFrame, rows: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """Insert user rows that may lack columns: missing columns are NULL, ``loaded_at`` defaults to now.
+
+    Keys are not checked here; run :func:`key_violations` on the result to find repeats.
+    """
+    stamp = loaded_at if loaded_at is not None else F.localtimestamp()
+    filled = rows.select(*[
+        (F.col(c) if c in rows.columns else (stamp if c == "loaded_at" else F.lit(None))).cast(
+            target.schema[c].dataType).alias(c)
+        for c in target.columns
+    ])
+    if "loaded_at" in rows.columns:
+        filled = filled.withColumn("loaded_at", F.coalesce(F.col("loaded_at"), stamp.cast("timestamp_ntz")))
+    return target.unionByName(filled)
+
+
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns on the rows where ``condition`` is true; false or NULL leaves a row unchanged."""
     hit = F.coalesce(condition, F.lit(False))

@@ -116,15 +116,28 @@ class LoadResult:
     table: DataFrame
 
 
+class LoadFailed(RuntimeError):
+    """A load with ``on_error='fail'`` met failed pages or a rejected load; nothing was written."""
+
+
 def load_entity(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored: DataFrame,
-                spec: EntitySpec, output_path: str | None = None, staged: DataFrame | None = None) -> LoadResult:
+                spec: EntitySpec, output_path: str | None = None, staged: DataFrame | None = None,
+                on_error: str = "skip") -> LoadResult:
     """Merge the entity's landed pages into ``stored`` and write the result to a new location.
 
     ``output_path`` must not exist; by default a fresh folder under the shared scratch root.
+    With ``on_error='skip'`` rejected loads are left out and reported; with ``'fail'`` any failed
+    page or rejected load raises :class:`LoadFailed` before anything is written.
     """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
     if staged is None:
         staged = stage_and_write(spark, pages.where(F.col("entity") == spec.name), [spec])
     report = load_report(staged, requests.where(F.col("entity") == spec.name))
+    if on_error == "fail":
+        bad = report.where((F.col("failed_pages") > 0) | ~F.col("accepted")).select("load_id").limit(10).collect()
+        if bad:
+            raise LoadFailed(f"{spec.name}: failed pages or rejected records in loads {[r.load_id for r in bad]}")
     table = merged_table(staged, report, requests, stored, spec)
     path = output_path or new_folder(spark, spec.table)
     T.write_table(table, path)

@@ -138,5 +138,5 @@ def create_if_missing(spark: SparkSession, name: str, path: str, spec: EntitySpe
 
 
 def insert_rows(spark: SparkSession, name: str, rows: DataFrame, spec: EntitySpec) -> None:
-    """Append rows to a table in its column order."""
+    """Append rows to a catalog table in its column order."""
     rows.select(*spec.columns).write.insertInto(name)

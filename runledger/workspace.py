@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,9 +48,8 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def materialize_counted(df: DataFrame, spark: SparkSession, name: str, flag: str | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning how many rows were written (or had ``flag`` true).
 
-    The count is an observed metric of the write itself, so it costs no second job.
+    The count reads the written files (row counts from the Parquet footers, or the one flag
+    column), not the plan that produced them.
     """
-    obs = Observation(name)
-    counted = F.count(F.lit(1)) if flag is None else F.count(F.when(F.col(flag), 1))
-    out = materialize(df.observe(obs, counted.alias("n")), spark, name)
-    return out, obs.get["n"]
+    out = materialize(df, spark, name)
+    return out, (out.count() if flag is None else out.where(F.col(flag)).count())

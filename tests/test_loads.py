@@ -50,3 +50,32 @@ def test_reload_changes_nothing(spark, data_dir):
     second = loads.load_entity(spark, pages, requests, first.table, spec)
     assert first.table.exceptAll(second.table).count() == 0
     assert second.table.exceptAll(first.table).count() == 0
+
+
+def test_on_error_fail_raises_before_writing(spark, data_dir):
+    from runledger.sources import tables as T
+
+    root = os.path.join(data_dir, "sf0.01")
+    spec = ENTITIES["task_runs"]
+    with pytest.raises(loads.LoadFailed):
+        loads.load_entity(spark, T.landed_pages(spark, root), T.load_requests(spark, root),
+                          T.stored(spark, root, spec.name), spec, on_error="fail")
+
+
+def test_insert_rows_fills_missing_columns(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from runledger.operators.merge import insert_rows, key_violations
+    from runledger.sources import tables as T
+
+    stored = T.stored(spark, os.path.join(data_dir, "sf0.01"), "pipeline_runs")
+    # Made-up rows for the test: one new id and one repeating a stored id.
+    some_id = stored.select("id").first()["id"]
+    rows = spark.createDataFrame([("new-run", "RUNNING"), (some_id, "SUCCESS")], "id string, run_status string")
+    out = insert_rows(stored, rows, F.lit(dt.datetime(2026, 12, 2)).cast("timestamp_ntz"))
+    assert out.count() == stored.count() + 2
+    new = out.where(F.col("id") == "new-run").first()
+    assert new["pipeline_id"] is None and new["loaded_at"] == dt.datetime(2026, 12, 2)
+    assert key_violations(out).where(F.col("id") == some_id).count() == 1
