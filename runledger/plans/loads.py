@@ -16,6 +16,7 @@ adaptive execution to broadcast when their measured size allows it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,13 +150,19 @@ def refresh_all(spark: SparkSession, pages: DataFrame, requests: DataFrame, stor
     """Load the three entities independently over one landing set; return the combined report.
 
     All entities share one staged parse of the landed files. A rejected load of one entity does
-    not affect the others.
+    not affect the others; the three loads are submitted as concurrent Spark jobs, so a small
+    entity does not wait for a large one.
     """
     staged = stage_and_write(spark, pages)
-    results = {}
-    for name, spec in ENTITIES.items():
+
+    def run(name: str) -> LoadResult:
+        spec = ENTITIES[name]
         path = None if output_root is None else f"{output_root}/{spec.table}"
-        results[name] = load_entity(spark, pages, requests, stored[name], spec, path, staged=staged)
+        return load_entity(spark, pages, requests, stored[name], spec, path, staged=staged)
+
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        futures = {name: pool.submit(run, name) for name in ENTITIES}
+        results = {name: f.result() for name, f in futures.items()}
     report = load_report(staged, requests)
     return report, results
 

@@ -79,3 +79,17 @@ def test_insert_rows_fills_missing_columns(spark, data_dir):
     new = out.where(F.col("id") == "new-run").first()
     assert new["pipeline_id"] is None and new["loaded_at"] == dt.datetime(2026, 12, 2)
     assert key_violations(out).where(F.col("id") == some_id).count() == 1
+
+
+def test_refresh_all_writes_each_entity_as_its_load(spark, data_dir):
+    from runledger.sources import tables as T
+
+    root = os.path.join(data_dir, "sf0.01")
+    stored = {name: T.stored(spark, root, name) for name in ENTITIES}
+    report, results = loads.refresh_all(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored)
+    assert report.count() == T.load_requests(spark, root).count()
+    for name, query in [("pipeline_runs", loads.load_runs), ("task_runs", loads.load_task_runs),
+                        ("operations", loads.load_operations)]:
+        single = query(spark, root)
+        assert results[name].table.exceptAll(single).count() == 0
+        assert single.exceptAll(results[name].table).count() == 0
