@@ -209,3 +209,29 @@ def _stored_value(v, spec, column):
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
+
+
+def accepted_loads(pages: pd.DataFrame, requests: pd.DataFrame, entity: str) -> set:
+    return {r[0] for r in load_report(pages[pages.entity == entity], requests[requests.entity == entity]) if r[5]}
+
+
+def winners(pages: pd.DataFrame, requests: pd.DataFrame, entity: str) -> dict:
+    """id -> (origin, record) of the last-arriving record among accepted loads."""
+    ok = accepted_loads(pages, requests, entity)
+    best = {}
+    for row, pos, rec in records(pages, entity, once=False):
+        if row.load_id not in ok:
+            continue
+        origin = (row.load_id, row.page, pos)
+        rid = to_text(rec["id"])
+        if rid not in best or origin > best[rid][0]:
+            best[rid] = (origin, rec)
+    return best
+
+
+def typed(rec, spec) -> list:
+    return [convert(rec.get(f.key, MISSING), f.kind)[0] for f in spec.fields]
+
+
+def stored_rows(stored: pd.DataFrame, spec) -> list[tuple]:
+    return [tuple(_stored_value(v, spec, c) for c, v in zip(spec.columns, r)) for r in stored.itertuples(index=False)]
