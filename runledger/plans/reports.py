@@ -864,3 +864,34 @@ def account_freshness(spark: SparkSession, root: str) -> DataFrame:
     return u.groupBy("account_id", "table_name").agg(
         F.count("*").alias("rows"), F.max("changed_at").alias("latest_change"), F.max("loaded_at").alias("latest_load")
     ).withColumn("lag_seconds", _seconds_between(F.col("latest_change"), F.col("latest_load")))
+
+
+INTEGRATION_USAGE_SQL = """
+WITH u AS (
+  SELECT integration, integration_job, 1 AS t,
+         CAST(date_diff('microsecond', started_at, completed_at) AS DOUBLE) / 1e6 AS secs,
+         0 AS o, CAST(NULL AS DECIMAL(38,0)) AS ra FROM stored_task_runs
+  UNION ALL
+  SELECT integration, integration_job, 0, NULL, 1, rows_affected FROM stored_operations
+)
+SELECT integration, integration_job, CAST(sum(t) AS BIGINT) AS task_runs, sum(secs) AS task_seconds,
+       CAST(sum(o) AS BIGINT) AS operations, CAST(sum(ra) AS DECIMAL(38,0)) AS rows_affected
+FROM u GROUP BY 1, 2
+"""
+
+
+def integration_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per integration and job: task runs, their summed run time, operations and rows written."""
+    none_d, none_n = F.lit(None).cast("double"), F.lit(None).cast("decimal(38,0)")
+    u = (
+        _tasks(spark, root).select("integration", "integration_job", F.lit(1).alias("t"),
+                                   _seconds_between(F.col("started_at"), F.col("completed_at")).alias("secs"),
+                                   F.lit(0).alias("o"), none_n.alias("ra"))
+        .unionByName(_ops(spark, root).select("integration", "integration_job", F.lit(0).alias("t"),
+                                              none_d.alias("secs"), F.lit(1).alias("o"),
+                                              F.col("rows_affected").alias("ra")))
+    )
+    return u.groupBy("integration", "integration_job").agg(
+        F.sum("t").cast("bigint").alias("task_runs"), F.sum("secs").alias("task_seconds"),
+        F.sum("o").cast("bigint").alias("operations"), F.sum("ra").cast("decimal(38,0)").alias("rows_affected"),
+    )
