@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from runledger.entities import ENTITIES, EntitySpec
 from runledger.functions import json as J
 from runledger.operators.merge import append_rows, latest_per_key, upsert_by_key
-from runledger.plans.staging import file_rows, record_rows, records_once, stage, stage_and_write
+from runledger.plans.staging import record_rows, records_once, stage, stage_and_write
 from runledger.sources import tables as T
 from runledger.workspace import materialize, new_folder
 
@@ -34,30 +34,39 @@ ORIGIN = ["load_id", "page", "position"]
 
 
 def load_report(staged: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per load request: pages landed, failed pages, records processed, acceptance, message."""
-    files = file_rows(staged)
-    per_page = files.groupBy("load_id", "page").agg(
-        F.sum(F.when(~F.col("valid"), 1).otherwise(0)).alias("failed"),
-        F.max(F.when(F.col("valid"), F.col("n_records"))).alias("records"),
+    """One row per load request: pages landed, failed pages, records processed, acceptance, message.
+
+    One pass over the staged rows, aggregated per file, then per page, then per load, so the
+    staged data is read once and only a few small columns are shuffled.
+    """
+    bad = F.col("problem").isNotNull() | (F.size("bad_fields") > 0)
+    per_file = staged.groupBy("load_id", "page", "file_path").agg(
+        F.min(F.col("valid").cast("int")).alias("valid"),
+        F.max("n_records").alias("n_records"),
+        F.max(F.when(F.col("position").isNotNull(), bad.cast("int"))).alias("bad"),
+    )
+    per_page = per_file.groupBy("load_id", "page").agg(
+        F.sum(1 - F.col("valid")).alias("failed"),
+        F.max(F.when(F.col("valid") == 1, F.col("n_records"))).alias("records"),
+        F.max("bad").alias("bad"),
     )
     per_load = per_page.groupBy("load_id").agg(
         F.count("*").alias("pages"),
         F.sum("failed").alias("failed_pages"),
         F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("processed"),
+        F.coalesce(F.max("bad"), F.lit(0)).alias("rejected"),
     )
-    rejected = record_rows(staged).where("bad").select("load_id").distinct().withColumn("rejected", F.lit(True))
     labels = F.create_map(*[x for s in ENTITIES.values() for x in (F.lit(s.name), F.lit(s.label))])
     report = (
         requests.select("load_id", "entity")
         .join(per_load, "load_id", "left")
-        .join(rejected, "load_id", "left")
         .select(
             "load_id",
             "entity",
             F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
             F.coalesce("failed_pages", F.lit(0)).cast("bigint").alias("failed_pages"),
             F.coalesce("processed", F.lit(0)).cast("bigint").alias("processed"),
-            F.col("rejected").isNull().alias("accepted"),
+            (F.coalesce("rejected", F.lit(0)) == 0).alias("accepted"),
         )
     )
     message = F.concat(
