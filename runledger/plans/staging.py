@@ -2,8 +2,8 @@
 
 One scan and one parse serve all three entities. The staged table holds one row per record plus
 one row for each file without records, carries the file's validity and record count on every
-row, and is written out (partitioned by entity) before anything reads it twice. Entity columns
-that share a name share a type, so the staged schema is the union of the three tables' columns.
+row, and is written out once before anything reads it twice. Entity columns that share a name
+share a type, so the staged schema is the union of the three tables' columns.
 """
 
 from __future__ import annotations
