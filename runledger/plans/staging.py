@@ -29,7 +29,13 @@ def staged_columns(specs: list[EntitySpec]) -> list[tuple[str, object]]:
 
 
 def _per_entity(specs: list[EntitySpec], make) -> F.Column:
-    """``CASE entity WHEN <name> THEN make(spec) ... END``; NULL for specs where make gives None."""
+    """``CASE entity WHEN <name> THEN make(spec) ... END``; NULL for specs where make gives None.
+
+    With one spec the rows are already that entity's, so the value is used as it is.
+    """
+    if len(specs) == 1:
+        value = make(specs[0])
+        return F.lit(None) if value is None else value
     expr = None
     for spec in specs:
         value = make(spec)
