@@ -895,3 +895,41 @@ def integration_usage(spark: SparkSession, root: str) -> DataFrame:
         F.sum("t").cast("bigint").alias("task_runs"), F.sum("secs").alias("task_seconds"),
         F.sum("o").cast("bigint").alias("operations"), F.sum("ra").cast("decimal(38,0)").alias("rows_affected"),
     )
+
+
+PIPELINE_DAILY_SLA_SQL = """
+WITH d AS (
+  SELECT pipeline_id, CAST(completed_at AS DATE) AS day,
+         CAST(date_diff('microsecond', started_at, completed_at) AS DOUBLE) / 1e6 AS duration
+  FROM stored_pipeline_runs
+  WHERE pipeline_id IS NOT NULL AND started_at IS NOT NULL AND completed_at IS NOT NULL
+), p AS (
+  SELECT pipeline_id, quantile_disc(duration, 0.95) AS p95 FROM d GROUP BY 1 HAVING count(*) >= 20
+)
+SELECT d.pipeline_id, d.day, count(*) AS completed,
+       count(*) FILTER (WHERE d.duration <= p.p95) AS within_usual,
+       count(*) FILTER (WHERE d.duration > p.p95) AS beyond_usual, max(p.p95) AS p95_seconds
+FROM d JOIN p USING (pipeline_id) GROUP BY 1, 2
+"""
+
+
+def pipeline_daily_sla(spark: SparkSession, root: str, fraction: float = 0.95, min_runs: int = 20) -> DataFrame:
+    """Per pipeline and day of completion: runs within and beyond the pipeline's usual duration.
+
+    The usual duration is the pipeline's exact nearest-rank 95th percentile over all its timed
+    runs (repeats included); pipelines with fewer than 20 timed runs have no norm and no rows.
+    """
+    d = (
+        _runs(spark, root)
+        .where(F.col("pipeline_id").isNotNull())
+        .select("pipeline_id", F.to_date("completed_at").alias("day"),
+                _seconds_between(F.col("started_at"), F.col("completed_at")).alias("duration"))
+        .where(F.col("duration").isNotNull())
+    )
+    norm = nearest_rank_percentile(d, "pipeline_id", "duration", fraction).where(F.col("n") >= min_runs).select(
+        "pipeline_id", F.col("duration").alias("p95_seconds"))
+    within = F.col("duration") <= F.col("p95_seconds")
+    return d.join(norm, "pipeline_id").groupBy("pipeline_id", "day").agg(
+        F.count("*").alias("completed"), _count_if(within).alias("within_usual"), _count_if(~within).alias("beyond_usual"),
+        F.max("p95_seconds").alias("p95_seconds"),
+    )
