@@ -138,3 +138,23 @@ def rank_within(df: DataFrame, key: str, value: str) -> DataFrame:
     return joined.select(
         *df.columns, (F.col("_before") + F.col("_mono") - F.col("_first") + 1).alias("rank"), "key_rows"
     )
+
+
+def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``running``: how many rows of the key up to and including this one have ``flag`` true.
+
+    Rows are ordered by ``(ts, tiebreak)``; ``ts`` must be non-null. Counts run per
+    ``(key, bucket)`` and each bucket adds the total of the key's earlier buckets, so no task
+    holds a whole key.
+    """
+    bucketed = df.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
+    hits = F.when(F.col(flag), 1).otherwise(0)
+    inner = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.withColumn("_local", F.sum(hits).over(inner))
+    totals = bucketed.groupBy(key, "_bucket").agg(F.sum(hits).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [key, "_bucket"]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias("running")
+    )

@@ -76,7 +76,7 @@ def load_report(staged: DataFrame, requests: DataFrame) -> DataFrame:
         labels[F.col("entity")],
         F.lit(" (inserted new or updated existing)"),
     )
-    return report.withColumn("message", F.when(F.col("accepted"), message))
+    return report.withColumn("message", F.when(F.col("accepted"), message)).select(*REPORT_COLUMNS)
 
 
 def accepted_records(staged: DataFrame, report: DataFrame, spec: EntitySpec, once: bool = False) -> DataFrame:

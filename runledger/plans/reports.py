@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from runledger.entities import ENTITIES
 from runledger.operators.merge import delete_where, key_violations, update_where
-from runledger.operators.sequence import rank_within, sessions, with_previous
+from runledger.operators.sequence import rank_within, running_count, sessions, with_previous
 from runledger.sources import tables as T
 
 STORED = {"stored_pipeline_runs": "pipeline_runs", "stored_task_runs": "task_runs", "stored_operations": "operations"}
@@ -933,3 +933,44 @@ def pipeline_daily_sla(spark: SparkSession, root: str, fraction: float = 0.95, m
         F.count("*").alias("completed"), _count_if(within).alias("within_usual"), _count_if(~within).alias("beyond_usual"),
         F.max("p95_seconds").alias("p95_seconds"),
     )
+
+
+CONNECTION_OUTAGES_SQL = """
+WITH t AS (
+  SELECT connection_id, id, started_at, status FROM stored_task_runs
+  WHERE connection_id IS NOT NULL AND started_at IS NOT NULL
+    AND status IN ('SUCCESS', 'FAILED', 'SKIPPED', 'CANCELLED')
+), s AS (
+  SELECT *, lag(status) OVER (PARTITION BY connection_id ORDER BY started_at, id) AS prev FROM t
+), n AS (
+  SELECT *, sum(CASE WHEN status = 'FAILED' AND (prev IS NULL OR prev <> 'FAILED') THEN 1 ELSE 0 END)
+    OVER (PARTITION BY connection_id ORDER BY started_at, id ROWS UNBOUNDED PRECEDING) AS outage_no FROM s
+)
+SELECT connection_id, CAST(outage_no AS INTEGER) AS outage_no, min(started_at) AS first_failure,
+       max(started_at) AS last_failure, count(*) AS failures
+FROM n WHERE status = 'FAILED' GROUP BY 1, 2
+"""
+
+
+def connection_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Per connection, spans of consecutive failed task runs (in start order) with their extent.
+
+    Finished task runs with a start time are ordered by ``(started_at, id)`` per connection; an
+    outage is a maximal run of consecutive FAILED rows. Previous rows and running counts come
+    from hour buckets, so a busy connection is spread over many tasks.
+    """
+    t = (
+        _tasks(spark, root)
+        .where(F.col("connection_id").isNotNull() & F.col("started_at").isNotNull()
+               & F.col("status").isin("SUCCESS", "FAILED", "SKIPPED", "CANCELLED"))
+        .select("connection_id", "id", "started_at", "status")
+    )
+    prev = with_previous(t, "connection_id", "started_at", "id", ["status"])
+    failed = F.col("status") == "FAILED"
+    starts = prev.withColumn(
+        "_start", failed & (F.col("previous_status").isNull() | (F.col("previous_status") != "FAILED")))
+    numbered = running_count(starts, "connection_id", "started_at", "id", "_start")
+    return numbered.where(failed).groupBy("connection_id", F.col("running").cast("int").alias("outage_no")).agg(
+        F.min("started_at").alias("first_failure"), F.max("started_at").alias("last_failure"),
+        F.count("*").alias("failures"),
+    )

@@ -102,3 +102,15 @@ def test_suffix_min_and_dense_index(spark, split_partitions):
 def test_nearest_rank_percentile_definition():
     vals = [5, 1, 3, 3, 9]
     assert sorted(vals)[math.ceil(0.95 * len(vals)) - 1] == 9
+
+
+def test_running_count(spark, split_partitions):
+    rows = [r for r in _rows() if r[0] is not None]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("hit", F.col("v") % 3 == 0)
+    got = {r["id"]: r["running"] for r in S.running_count(df, "key", "ts", "id", "hit").collect()}
+    want = {}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        by_key[r[0]] = by_key.get(r[0], 0) + (1 if r[3] % 3 == 0 else 0)
+        want[r[1]] = by_key[r[0]]
+    assert got == want

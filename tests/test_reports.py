@@ -55,6 +55,7 @@ EXTRA = [
     (R.account_freshness, R.ACCOUNT_FRESHNESS_SQL),
     (R.integration_usage, R.INTEGRATION_USAGE_SQL),
     (R.pipeline_daily_sla, R.PIPELINE_DAILY_SLA_SQL),
+    (R.connection_outages, R.CONNECTION_OUTAGES_SQL),
 ]
 
 
