@@ -21,6 +21,7 @@ QUERIES = [
     reports.orphan_task_runs, reports.run_rollup, reports.run_task_span, reports.freshness_report,
     reports.key_violations_query, reports.null_profile, reports.status_value_counts,
     reports.task_retry_outcomes, reports.account_freshness, reports.integration_usage,
+    reports.pipeline_daily_sla, reports.connection_outages, landing.load_rejection_reasons,
     landing.page_status, landing.flatten_results, landing.missing_pages, landing.duplicate_page_files,
     landing.record_key_violations, landing.cast_failures, landing.unknown_record_keys,
     landing.inconsistent_duplicates, landing.extract_run_fields, landing.stage_task_runs_lenient,
