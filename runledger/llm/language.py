@@ -29,6 +29,21 @@ def _grams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
+class _Places(dict):
+    """The row of each word in a table of scores; a new word is scored when first asked for."""
+
+    def __init__(self, score, width: int):
+        super().__init__()
+        self.score, self.table = score, np.empty((1024, width))
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        if place == len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        self.table[place] = self.score(word)
+        return place
+
+
 class LanguageReader:
     """Scores texts with the words counted in each language: ``{language: {word: count}}``."""
 
@@ -43,8 +58,7 @@ class LanguageReader:
                     for gram in _grams(word, size):
                         of_size[language][gram] += n
             self.grams |= self._logs(of_size)
-        self.places: dict[str, int] = {}
-        self.table = np.empty((1024, len(self.languages)))
+        self.places = _Places(self._score, len(self.languages))
 
     @staticmethod
     def _logs(counts: dict[str, dict[str, int]]) -> dict[str, np.ndarray]:
@@ -58,18 +72,9 @@ class LanguageReader:
         for size in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in _grams(word, size) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
-    def _place(self, word: str) -> int:
-        place = self.places.get(word)
-        if place is None:
-            place = self.places[word] = len(self.places)
-            if place == len(self.table):
-                self.table = np.concatenate([self.table, np.empty_like(self.table)])
-            self.table[place] = self._score(word)
-        return place
-
     def read(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among the known ones."""
         words = _LETTERS.findall((text or "").lower())
@@ -78,8 +83,8 @@ class LanguageReader:
         if len(self.places) > REMEMBERED_WORDS:
             self.places.clear()
         counts = Counter(words)
-        places = [self._place(w) for w in counts]
-        total = np.fromiter(counts.values(), float, len(counts)) @ self.table[places]
+        places = np.fromiter(map(self.places.__getitem__, counts), np.int64, len(counts))
+        total = np.fromiter(counts.values(), float, len(counts)) @ self.places.table[places]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
