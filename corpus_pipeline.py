@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.language import UNDETERMINED, identified, learn_languages
-from runledger.llm.ngram_join import similar_documents
+from runledger.llm.ngram_join import sent_if_small, similar_documents
 from runledger.llm.packing import pack_documents
 from runledger.llm.source_mix import mix_sources, word_count
 from runledger.workspace import materialize
@@ -28,10 +28,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Texts of five words and more are near copies from a similarity of 0.8 on. Documents without an id are
     in no class and stay, but for exact copies of each other.
     """
-    classes = similar_documents(docs, shingle_words=5, percent=80)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    classes = similar_documents(docs, shingle_words=5, percent=80).groupBy("doc_id").agg(
+        F.min("component_id").alias("first"), F.count("*").alias("rows")
+    )
+    later = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
+    touched = classes.where(later | (F.col("rows") > 1)).select(F.col("doc_id").alias("_id"), later.alias("_later"))
+    marked = docs.join(sent_if_small(materialize(touched, spark, "copies")), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    repeated = marked.where(~F.col("_later")).dropDuplicates(["doc_id", "text"])
+    return marked.where(F.col("_later").isNull()).unionByName(repeated).drop("_id", "_later")
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from runledger.llm.words import hashed_words, mix, shingles
 from runledger.workspace import materialize
 
 TILE = 512
+BROADCAST_ROWS = 2_000_000
 
 
 class _Blocks:
@@ -205,6 +206,14 @@ def _tiles(occupants: DataFrame, tile: int) -> DataFrame:
     )
 
 
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """Written ``rows`` of a few numbers each, sent to all workers if at most ``BROADCAST_ROWS``.
+
+    A join with them then leaves the texts on the other side where they are read.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80, tile: int = TILE) -> DataFrame:
     """Classes of documents connected by links; ``documents`` needs ``doc_id`` and ``text``.
 
@@ -232,8 +241,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         spark, "shared-blocks",
     )
     tiles = _tiles(_occupants(shared), tile).join(classes, "set_key").select("tile", F.col("first_id").alias("doc_id"))
-    # Compared texts travel by tile; texts in no tile stay where they are read if few are compared.
-    compared = texts.join(tiles, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    compared = texts.join(sent_if_small(materialize(tiles, spark, "tiles")), "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
     links = materialize(compared.mapInArrow(_links(shingle_words, percent), "a long, b long"), spark, "near-links")
     equal = sets.where("n_shingles > 0").join(classes, "set_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     found = components(links.unionByName(equal.where("a <> b")))
