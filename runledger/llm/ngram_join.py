@@ -37,22 +37,26 @@ class _Blocks:
         self.step = math.log(100 / percent) * (1 + 1e-9)
         self.apart = 2 * (100 - percent) / (100 + percent)
 
-    def of(self, tokens: np.ndarray) -> np.ndarray:
+    def of(self, tokens: np.ndarray) -> tuple[np.ndarray, int]:
+        """The blocks of a set, and how many of them it shares at least with any set it links to."""
         own = int(math.log(len(tokens)) / self.step)
-        return np.concatenate([self._at(tokens, own), self._at(tokens, own + 1)])
+        (low, few), (high, more) = self._at(tokens, own), self._at(tokens, own + 1)
+        return np.unique(np.concatenate([low, high])).view(np.int64), min(few, more)
 
-    def _at(self, tokens: np.ndarray, level: int) -> np.ndarray:
+    def _at(self, tokens: np.ndarray, level: int) -> tuple[np.ndarray, int]:
         differ = int(self.apart * math.exp(self.step * (level + 1)) + 1e-6)
-        blocks = differ + 1 + (differ > 0) + differ // 16
+        equal = 1 + (differ > 0) + differ // 5
+        blocks = differ + equal
         salt = np.uint64(level << 32)
         place = ((tokens >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(place, prepend=np.uint64(2**40)))
         out = mix(np.add.reduceat(mix(tokens), first) + salt)
-        if blocks - len(first) >= blocks - differ:
-            # So many blocks are empty that they may be the only equal ones: they count as well.
-            empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), place)
-            out = np.concatenate([out, mix(mix(np.array([salt + np.uint64(1)])) + empty)])
-        return out
+        empty = blocks - len(first)
+        if empty < equal:
+            return out, equal - empty
+        # So many blocks are empty that they may be the only equal ones: they count as well.
+        places = np.setdiff1d(np.arange(blocks, dtype=np.uint64), place)
+        return np.concatenate([out, mix(mix(np.array([salt + np.uint64(1)])) + places)]), equal
 
 
 def _set_key(tokens: np.ndarray) -> int:
@@ -66,14 +70,15 @@ def _each_set(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarra
             yield row + i, shingles(hashes[bounds[i] : bounds[i + 1]], size)
 
 
-def _document_sets(size: int):
+def _document_sets(size: int, percent: int):
     def run(batches):
+        cut = _Blocks(percent)
         for batch in batches:
-            sets = [(len(tokens), _set_key(tokens)) for _, tokens in _each_set(batch, size)]
-            n, keys = zip(*sets) if sets else ((), ())
+            sets = [(len(t), _set_key(t), cut.of(t)[1] if len(t) else 0) for _, t in _each_set(batch, size)]
+            columns = zip(*sets) if sets else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.int64())],
-                ["doc_id", "n_shingles", "set_key"],
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)],
+                ["doc_id", "n_shingles", "set_key", "equal_blocks"],
             )
     return run
 
@@ -87,7 +92,7 @@ def _set_blocks(size: int, percent: int):
             for _, tokens in _each_set(batch, size):
                 if len(tokens) and (key := _set_key(tokens)) not in done:
                     done.add(key)
-                    blocks.append(np.unique(cut.of(tokens)).view(np.int64))
+                    blocks.append(cut.of(tokens)[0])
                     keys.append(np.full(len(blocks[-1]), key))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(blocks)), pa.array(np.concatenate(keys))], ["block", "set_key"]
@@ -178,20 +183,22 @@ def _links(size: int, percent: int):
     return run
 
 
-def _occupants(shared: DataFrame) -> DataFrame:
+def _occupants(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """``group_id, set_key``: the members of every group and the sets for which it opens.
 
     A set belongs to the group of its most common block. The matrix holds each group's distinct
-    blocks; a set is compared with each higher group that holds one of its blocks.
+    blocks; a set is compared with each higher group that holds as many of its blocks as any linked
+    set must share with it.
     """
     common = shared.groupBy("block").agg(F.count("*").alias("n"))
     rows = shared.join(common, "block")
     own = rows.groupBy("set_key").agg(F.max(F.struct("n", "block")).alias("own"))
     placed = materialize(rows.join(own, "set_key").select("block", "set_key", "own"), shared.sparkSession, "placed")
     matrix = placed.select("block", F.col("own").alias("other")).distinct()
-    visits = placed.join(matrix, "block").where(F.col("other") > F.col("own")).select(
+    overlap = placed.join(matrix, "block").where(F.col("other") > F.col("own")).groupBy(
         F.col("other.block").alias("group_id"), "set_key"
-    )
+    ).agg(F.count("*").alias("n"))
+    visits = overlap.join(classes, "set_key").where(F.col("n") >= F.col("equal_blocks")).select("group_id", "set_key")
     return visits.unionByName(placed.select(F.col("own.block").alias("group_id"), "set_key")).distinct()
 
 
@@ -230,9 +237,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     spark: SparkSession = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = materialize(
-        texts.mapInArrow(_document_sets(shingle_words), "doc_id long, n_shingles long, set_key long"), spark, "sets"
+        texts.mapInArrow(
+            _document_sets(shingle_words, percent), "doc_id long, n_shingles long, set_key long, equal_blocks long"
+        ), spark, "sets"
+    )
+    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), F.min("equal_blocks").alias("equal_blocks")
     )
-    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     blocks = texts.mapInArrow(_set_blocks(shingle_words, percent), "block long, set_key long")
     shared = materialize(
         blocks.repartition("block").sortWithinPartitions("block", "set_key").mapInArrow(
@@ -240,7 +251,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         ),
         spark, "shared-blocks",
     )
-    tiles = _tiles(_occupants(shared), tile).join(classes, "set_key").select("tile", F.col("first_id").alias("doc_id"))
+    tiles = _tiles(_occupants(shared, classes), tile).join(classes, "set_key").select("tile", F.col("first_id").alias("doc_id"))
     compared = texts.join(sent_if_small(materialize(tiles, spark, "tiles")), "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
     links = materialize(compared.mapInArrow(_links(shingle_words, percent), "a long, b long"), spark, "near-links")
     equal = sets.where("n_shingles > 0").join(classes, "set_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
