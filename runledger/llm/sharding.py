@@ -58,10 +58,11 @@ def shard_rows(df: DataFrame, shards: int, order: list[Column], seed: int = 0) -
     Shards differ by at most one row. ``order`` fixes the rows' numbers; rows that tie on it must be
     interchangeable. The same rows, order, shard count and seed give the same places.
     """
-    numbered = dense_index(df, order)
+    keys = [f"key_{n}" for n in range(len(order))]
+    numbered = dense_index(df.select(F.struct("*").alias("row"), *[o.alias(k) for o, k in zip(order, keys)]), [F.col(k) for k in keys])
     placed = shuffled(numbered, "row_index", numbered.count(), seed)
     return placed.select(
-        *df.columns, F.pmod("row_index", F.lit(shards)).cast("int").alias("shard"),
+        "row.*", F.pmod("row_index", F.lit(shards)).cast("int").alias("shard"),
         F.floor(F.col("row_index") / shards).cast("long").alias("slot"),
     )
 

@@ -110,8 +110,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     once more or once less. Equal rows are dealt with one by one.
     """
     spark = documents.sparkSession
-    order = F.struct((-F.col("size")).alias("size"), F.xxhash64(*documents.columns).alias("hash"))
-    ranked = rank_within(documents.withColumn("_order", order), "source", "_order")
+    order = F.struct((-F.col("size")).alias("size"), F.xxhash64(*documents.columns).alias("hash")).alias("_order")
+    ranked = rank_within(documents.select(F.struct("*").alias("document"), "source", "size", order), "source", "_order")
     cells = materialize(documents.groupBy("source").agg(F.sum("size").alias("size")), spark, "source-sizes")
     sizes = {r["source"]: r["size"] for r in cells.limit(MARGIN_VALUES + 1).collect()}
     if len(sizes) > MARGIN_VALUES:
@@ -138,7 +138,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     )
     changed = F.col("source").eqNullSafe(F.col("_of")) & (F.col("rank") == F.col("_rank"))
     return rounded.join(F.broadcast(changes), changed, "left").select(
-        *documents.columns, "source_size", "target", (F.col("copies") + F.coalesce("_step", F.lit(0))).alias("copies")
+        "document.*", "source_size", "target", (F.col("copies") + F.coalesce("_step", F.lit(0))).alias("copies")
     )
 
 
