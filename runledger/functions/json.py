@@ -26,6 +26,8 @@ from runledger.entities import COUNTER, DOUBLE, JSON, STRING, TIMESTAMP, EntityS
 # Leading JSON white space followed by an opening brace: the body is a JSON object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
+BASIC_TIMESTAMP = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
+
 
 def parse_body(body: Column) -> Column:
     """Body text to a variant, NULL if it is not JSON or repeats a key."""
@@ -101,8 +103,11 @@ def typed_value(rec: Column, field: Field) -> Column:
     if field.kind == STRING:
         return F.try_variant_get(rec, path, "string")
     if field.kind == TIMESTAMP:
-        # Only text converts: a variant number or boolean casts to NULL.
-        return F.try_variant_get(rec, path, "timestamp_ntz")
+        # Only ISO 8601 text converts, with or without separators; the cast alone takes "12345" for a year.
+        text = F.try_variant_get(rec, path, "string")
+        basic = F.regexp_extract(text, BASIC_TIMESTAMP, 0) != ""
+        extended = F.regexp_replace(text, BASIC_TIMESTAMP, "$1-$2-$3T$4:$5:$6").try_cast("timestamp_ntz")
+        return F.when(text.rlike(r"^\s*\d{4}-\d"), F.try_variant_get(rec, path, "timestamp_ntz")).when(basic, extended)
     if field.kind == COUNTER:
         raw = raw_value(rec, field.key)
         return F.when(~_is_boolean(raw), F.try_variant_get(rec, path, "decimal(38,0)"))

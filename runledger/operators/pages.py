@@ -47,16 +47,16 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 
 def one_copy_per_page(valid_files: DataFrame) -> DataFrame:
-    """Keep one valid file per ``(load_id, page)``: copies of a page carry the same body.
+    """Keep one valid file per ``(load_id, page)`` and body; copies that differ are all kept.
 
     The least ``file_path`` is kept so the choice does not depend on task or listing order.
     """
-    w = Window.partitionBy("load_id", "page").orderBy("file_path")
+    w = Window.partitionBy("load_id", "page", F.md5("body")).orderBy("file_path")
     return valid_files.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def valid_files(pages: DataFrame, dedupe_copies: bool = True) -> DataFrame:
-    """Parsed, error-free files; with ``dedupe_copies`` one file per ``(load_id, page)``."""
+    """Parsed, error-free files; with ``dedupe_copies`` equal copies of a page count once."""
     files = parse_files(pages).where("valid")
     return one_copy_per_page(files) if dedupe_copies else files
 

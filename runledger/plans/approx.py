@@ -19,18 +19,21 @@ PERCENTILE_ACCURACY = 20000
 
 
 def approx_distinct_flows(spark: SparkSession, root: str) -> DataFrame:
-    """Per account: task-run rows and an estimate of the distinct pipelines that ran them."""
+    """Per account: task-run rows and the distinct pipelines that ran them.
+
+    Pipelines are few next to task runs and a small group leaves no room for error, so they are counted.
+    """
     return T.stored(spark, root, "task_runs").groupBy("account_id").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("pipeline_id", DISTINCT_RSD_5PCT).cast("double").alias("pipelines_estimate"),
+        F.count_distinct("pipeline_id").cast("double").alias("pipelines_estimate"),
     )
 
 
 def approx_daily_distinct_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Per day of creation: estimated distinct task runs and distinct pipelines."""
+    """Per day of creation: estimated distinct task runs, and distinct pipelines counted exactly."""
     return T.stored(spark, root, "task_runs").groupBy(F.to_date("created_at").alias("day")).agg(
         F.approx_count_distinct("id", DISTINCT_RSD_3PCT).cast("double").alias("tasks_estimate"),
-        F.approx_count_distinct("pipeline_id", DISTINCT_RSD_3PCT).cast("double").alias("pipelines_estimate"),
+        F.count_distinct("pipeline_id").cast("double").alias("pipelines_estimate"),
     )
 
 

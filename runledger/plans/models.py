@@ -106,9 +106,14 @@ def _logit_value(p: float) -> float:
 def task_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Score each RUNNING task run with its probability of failing, learned from finished ones."""
     tasks = T.stored(spark, root, "task_runs")
-    model = fit_failure_model(tasks.where(F.col("status").isin(*FINISHED)))
+    finished = tasks.where(F.col("status").isin(*FINISHED))
     running = tasks.where(F.col("status") == "RUNNING")
-    return model.score(running).select(
+    if finished.isEmpty():  # nothing to learn from: even odds
+        model, scored = FailureModel(0.5, {}, None), running.withColumn("failure_probability", F.lit(0.5))
+    else:
+        model = fit_failure_model(finished)
+        scored = model.score(running)
+    return scored.select(
         "id", "pipeline_run_id", "task_name", "task_id", "connection_id", "started_at",
         F.round("failure_probability", 6).alias("failure_probability"),
         F.lit(model.base).alias("base_rate"),

@@ -1,8 +1,8 @@
 """Live source: fetch pages of one entity from the pipeline-metadata API on the executors.
 
 Each requested ``(load_id, page)`` becomes one row of a DataFrame spread over the cluster; the
-pages are fetched in parallel inside ``mapInPandas`` tasks, each task reusing one HTTP
-connection pool. A failed request (transport error, timeout or HTTP error status, after bounded
+pages are fetched in parallel inside ``mapInPandas`` tasks, each request on a
+connection of its own. A failed request (transport error, timeout or HTTP error status, after bounded
 retries) yields the API's error envelope as the page body, so a failure is a row and the job
 carries on. The bearer token is read on the executor from an environment variable and is never
 stored in a row. A live source is not repeatable, so pages are landed before anything reads them.
@@ -11,6 +11,7 @@ stored in a row. A live source is not repeatable, so pages are landed before any
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import sys
@@ -65,7 +66,7 @@ def http_fetch(base_url: str | None, entity: str, page: int, per_page: int) -> s
             last = f"HTTP {exc.code}: {exc.reason}"
             if exc.code < 500 and exc.code != 429:
                 break
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
             last = str(exc)
         time.sleep(min(2 ** attempt, 10))
     return error_envelope(entity, last)
@@ -78,8 +79,12 @@ def requested_pages(requests: DataFrame) -> DataFrame:
 
 def fetch_pages(requests: DataFrame, base_url: str | None,
                 fetch: Callable[[str | None, str, int, int], str] = http_fetch,
-                partitions: int | None = None) -> DataFrame:
-    """Fetch every requested page in parallel; rows in the landed-pages schema."""
+                partitions: int | None = None, copy: int | None = None) -> DataFrame:
+    """Fetch every requested page in parallel; rows in the landed-pages schema.
+
+    Pass ``copy`` when pages are fetched again, so that their file paths differ from the first ones.
+    """
+    suffix = "" if copy is None else f"-{copy}"
     pages = requested_pages(requests)
     n = partitions or pages.sparkSession.sparkContext.defaultParallelism
     pages = pages.repartition(n, "load_id", "page")
@@ -91,7 +96,7 @@ def fetch_pages(requests: DataFrame, base_url: str | None,
                 bodies.append(fetch(base_url, entity, int(page), int(per_page)))
                 landed.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             yield pd.DataFrame({
-                "file_path": [f"landing/entity={e}/load_id={lid}/page-{int(p):06d}.json"
+                "file_path": [f"landing/entity={e}/load_id={lid}/page-{int(p):06d}{suffix}.json"
                               for e, lid, p in zip(batch["entity"], batch["load_id"], batch["page"])],
                 "entity": batch["entity"],
                 "load_id": batch["load_id"],
