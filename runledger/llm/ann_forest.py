@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm.vectors import highest, matrix, usable
 from runledger.operators.sequence import dense_index
+from runledger.workspace import materialize
 
 TREES, DEPTH, SAMPLE = 6, 6, 20_000
 VISITED = 0.3
@@ -150,13 +151,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     n = numbered.count()
     drawn = numbered.where(F.pmod(F.xxhash64("row_index"), F.lit(max(n, 1))) < SAMPLE).orderBy("row_index").select("vector")
     sample = matrix(drawn.toArrow().column("vector"))
-    filed = numbered.mapInArrow(
+    filed = materialize(numbered.mapInArrow(
         _file(Forest(sample)), "tree long, leaf long, is_query boolean, vec_id long, row_index long, vector array<double>"
+    ), vectors.sparkSession, "filed")
+    # One row per leaf: how many chunks its vectors fill. A query meets every chunk of a leaf it opens.
+    leaves = filed.where(~F.col("is_query")).groupBy("tree", "leaf").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    own = F.array(F.pmod(F.xxhash64("row_index"), F.col("chunks")))
+    dealt = filed.join(F.broadcast(leaves), ["tree", "leaf"]).withColumn(
+        "chunk", F.explode(F.when(F.col("is_query"), every).otherwise(own))
     )
-    chunks = max(1, -(-n // CHUNK))
-    chunk = F.floor(F.col("row_index") / CHUNK)
-    every = F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")
-    dealt = filed.withColumn("chunk", F.explode(F.when(F.col("is_query"), every).otherwise(F.array(chunk))))
     found = dealt.groupBy("tree", "leaf", "chunk").applyInArrow(_rerank(k), FOUND).distinct()
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "row_index")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
