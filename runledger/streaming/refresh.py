@@ -3,17 +3,17 @@
 Landed files arrive as rows of the landed-pages schema in Parquet files dropped into a landing
 folder (one or more landed files per dropped file). A Structured Streaming query with a declared
 schema stages every new landed file (parse, flatten, type) and appends the rows to an append-only
-record history keyed by ``(load_id, page, position)``, each row stamped with the micro-batch time
-that took it in; its checkpoint makes a restart neither skip nor repeat a file. After the stream
+record history keyed by ``(load_id, page, position)``, one folder per micro-batch id; its
+checkpoint makes a restart neither skip nor repeat a file. After the stream
 has caught up, the current table is published as a new version with the batch load rules: loads
 take effect by ``load_id``, never by arrival, and a load that fails (even after part of it was
 taken in) contributes nothing. The history is never rewritten.
 
-Publishing is incremental. A new file can change the outcome only of ids in its own load (the
-load may now be rejected, or hold a later version), so only the ids of loads that received files
-since the last publish are recomputed from the history; every other id keeps its rows from the
-previous version. Publishing with nothing new taken in writes nothing and returns the previous
-version.
+Publishing is incremental. A new file or a new load request can change the outcome only of ids in
+its own load (the load may now be accepted, rejected, or hold a later version), so only the ids of
+such loads are recomputed from the history; every other id keeps its rows from the previous
+version. Each version keeps the last micro-batch and the load requests it covers, so progress does
+not depend on any clock. Publishing with nothing new writes nothing and returns the previous version.
 """
 
 from __future__ import annotations
@@ -65,54 +65,71 @@ class IncrementalRefresh:
         """Stage every landed file not yet taken in and append it to the history; then stop."""
         query = (
             stage(self.stream(spark), [self.spec])
-            .withColumn("taken_in_at", F.current_timestamp())
-            .writeStream.format("parquet")
-            .option("path", self.history_dir)
+            .writeStream.foreachBatch(self._append)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
 
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch to the history, unless an earlier attempt at it was completed."""
+        folder = os.path.join(self.history_dir, f"batch_id={batch_id}")
+        if not self._exists(batch.sparkSession, os.path.join(folder, "_SUCCESS")):
+            batch.write.mode("append").parquet(folder)
+
     def history(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.history_dir)
+        """Every staged row taken in so far, with the ``batch_id`` that took it in."""
+        staged = stage(spark.createDataFrame([], LANDED_PAGES_SCHEMA), [self.spec])
+        if not self._exists(spark, self.history_dir):
+            return staged.withColumn("batch_id", F.lit(0).cast("long"))
+        return spark.read.schema(staged.schema.add("batch_id", "long")).parquet(self.history_dir)
 
     def publish(self, spark: SparkSession, requests: DataFrame, stored: DataFrame) -> DataFrame:
-        """Write the current table as a new version, recomputing only the ids new files touched."""
+        """Write the current table as a new version, recomputing only the ids of changed loads."""
+        spec = self.spec
         history = self.history(spark)
-        through = history.agg(F.max("taken_in_at").alias("t")).first()["t"]
+        through = history.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("t")).first()["t"]
+        requests = requests.where(F.col("entity") == spec.name)
+        covered = requests.select("load_id", "requested_at")
         previous = self._latest(spark)
-        if previous is not None and previous[1] == through:
-            return read_entity_table(spark, previous[0], self.spec)
-        spec = self.spec
-        report = load_report(history, requests.where(F.col("entity") == spec.name))
-        if previous is None or previous[1] is None:
-            # Nothing published yet, or the last version covered no history: compute it whole.
-            table = merged_table(history, report, requests, stored, spec)
+        if previous is None:
+            table = merged_table(history, load_report(history, requests), requests, stored, spec)
         else:
-            touched = history.where(F.col("taken_in_at") > F.lit(previous[1])).select("load_id").distinct()
+            before = spark.read.schema(covered.schema).parquet(os.path.join(previous[0], "_requests"))
+            touched = materialize(
+                history.where(F.col("batch_id") > previous[1]).select("load_id")
+                .unionByName(covered.exceptAll(before).select("load_id"))
+                .unionByName(before.exceptAll(covered).select("load_id")).distinct(), spark, "touched")
+            if touched.isEmpty():
+                return read_entity_table(spark, previous[0], spec)
             affected = materialize(
                 record_rows(history).join(touched, "load_id", "left_semi")
                 .where(F.col("id").isNotNull()).select("id").distinct(), spark, "affected")
             recomputed = materialize(
-                winners(history.join(affected, "id", "left_semi"), report, requests, spec).select(*spec.columns),
-                spark, "winners")
+                winners(history.join(affected, "id", "left_semi"), load_report(history, requests), requests, spec)
+                .select(*spec.columns), spark, "winners")
             fallback = stored.select(*spec.columns).join(affected, "id", "left_semi").join(
                 recomputed.select("id"), "id", "left_anti")
             kept = read_entity_table(spark, previous[0], spec).join(affected, "id", "left_anti")
             table = kept.unionByName(recomputed).unionByName(fallback)
         path = os.path.join(self.versions_dir, f"v={self._next_version(spark):08d}")
         write_table(table, path)
-        spark.createDataFrame([(through,)], "through timestamp").write.parquet(os.path.join(path, "_through"))
+        covered.write.parquet(os.path.join(path, "_requests"))
+        spark.createDataFrame([(through,)], "through long").write.parquet(os.path.join(path, "_through"))
         return read_entity_table(spark, path, spec)
 
+    def _exists(self, spark: SparkSession, path: str) -> bool:
+        fs, place = self._fs(spark, path)
+        return fs.exists(place)
+
     def _fs(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _latest(self, spark: SparkSession):
-        """(path, taken-in time it covers) of the newest complete version, or None.
+        """(path, last micro-batch it covers) of the newest complete version, or None.
 
         A version is complete once its ``_through`` marker is written, after the table itself.
         """
@@ -120,8 +137,7 @@ class IncrementalRefresh:
         while number > 0:
             path = os.path.join(self.versions_dir, f"v={number:08d}")
             marker = os.path.join(path, "_through")
-            fs, done = self._fs(spark, os.path.join(marker, "_SUCCESS"))
-            if fs.exists(done):
+            if self._exists(spark, os.path.join(marker, "_SUCCESS")):
                 return path, spark.read.parquet(marker).first()["through"]
             number -= 1
         return None
