@@ -39,10 +39,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks, from not at all to three times."""
-    sized = docs.select(F.struct("*").alias("document"), "source", word_count(F.col("text")).alias("size"))
-    taken = mix_sources(sized).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    """Take each document as often as the mix of sources asks, from not at all to three times.
+
+    The mix ranks rows without their texts. Equal rows get the copies of all of them together.
+    """
+    row = F.xxhash64(*docs.columns)
+    sized = docs.select(F.col("doc_id").alias("_id"), row.alias("_row"), "source", word_count(F.col("text")).alias("size"))
+    taken = mix_sources(materialize(sized, spark, "sizes")).groupBy("_id", "_row").agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count("*").alias("_rows")
+    )
+    wanted = sent_if_small(materialize(taken.where("_copies > 0"), spark, "copies"))
+    found = docs.withColumn("_key", row).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_row")))
+    once = found.where("_rows = 1").unionByName(found.where("_rows > 1").dropDuplicates(["doc_id", "_key"]))
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
