@@ -841,6 +841,43 @@ def task_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+OPERATION_RETRIES_SQL = """
+WITH timed AS (
+  SELECT *, max(started_at) OVER (PARTITION BY task_run_id, operation_name) AS last_start
+  FROM operation_attempts WHERE task_run_id IS NOT NULL
+), repeated AS (
+  SELECT task_run_id, operation_name, count(DISTINCT id) AS attempts,
+         coalesce(bool_or(operation_status = 'SUCCESS') FILTER (WHERE started_at IS NOT DISTINCT FROM last_start), false) AS ok
+  FROM timed GROUP BY 1, 2 HAVING count(DISTINCT id) > 1
+)
+SELECT operation_name, count(*) AS repeated, CAST(sum(attempts - 1) AS BIGINT) AS extra_attempts,
+       count(*) FILTER (WHERE ok) AS recovered, count(*) FILTER (WHERE NOT ok) AS not_recovered
+FROM repeated GROUP BY 1
+"""
+
+
+def operation_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Per operation name: task runs that repeated it, extra attempts, and whether the last succeeded.
+
+    Attempts are combined by id first, so an operation that polls for long is spread over tasks.
+    Attempts that never started come before all others; of several last ones, one success is enough.
+    """
+    last = F.struct("started_at", F.coalesce(F.col("operation_status") == "SUCCESS", F.lit(False)).alias("ok"))
+    attempts = (
+        T.read_entity_table(spark, T.table_path(root, "operation_attempts"), ENTITIES["operations"])
+        .where(F.col("task_run_id").isNotNull())
+        .groupBy("task_run_id", "operation_name", "id")
+        .agg(F.max(last).alias("last"))
+    )
+    repeated = attempts.groupBy("task_run_id", "operation_name").agg(
+        F.count("id").alias("attempts"), F.max("last").alias("last")
+    ).where("attempts > 1")
+    return repeated.groupBy("operation_name").agg(
+        F.count("*").alias("repeated"), F.sum(F.col("attempts") - 1).alias("extra_attempts"),
+        _count_if(F.col("last.ok")).alias("recovered"), _count_if(~F.col("last.ok")).alias("not_recovered"),
+    )
+
+
 ACCOUNT_FRESHNESS_SQL = """
 WITH u AS (
   SELECT account_id, 'stored_pipeline_runs' AS table_name, updated_at AS changed_at, loaded_at FROM stored_pipeline_runs

@@ -14,7 +14,7 @@ TABLES = [
     "load_requests",
     "stored_pipeline_runs",
     "stored_task_runs",
-    "stored_operations",
+    "stored_operations", "operation_attempts",
 ]
 
 

@@ -52,6 +52,7 @@ def test_report_matches_sql(spark, tables, query, sql):
 
 EXTRA = [
     (R.task_retry_outcomes, R.TASK_RETRY_OUTCOMES_SQL),
+    (R.operation_retries, R.OPERATION_RETRIES_SQL),
     (R.account_freshness, R.ACCOUNT_FRESHNESS_SQL),
     (R.integration_usage, R.INTEGRATION_USAGE_SQL),
     (R.pipeline_daily_sla, R.PIPELINE_DAILY_SLA_SQL),
