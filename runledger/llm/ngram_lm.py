@@ -1,10 +1,15 @@
 """A word-pair language model in a log-frequency Bloom filter.
 
-Pairs are counted over all training texts. A pair whose count is ``2 ** j`` times the least one kept
-is put into the filter under the levels 0 to j; asking for one level after the other gives its count
-back, to a factor of two. Pairs and single words that make up too small a share of the corpus are
-left to smoothing, so that at most ``PAIRS`` pairs and ``WORDS`` words are sent to the workers however
-large the corpus is. Counts of rarer words, which the base score needs, come from a join.
+Pairs are counted over all training texts. A pair whose count is ``2 ** j`` times the least one in the
+filter is put into it under the levels 0 to j; asking for one level after the other gives its count
+back, to a factor of two. The filter has the common pairs only, so that at most ``PAIRS`` pairs and
+``WORDS`` words are sent to the workers however large the corpus is. Counts of rarer words come from a
+join; rarer pairs are brought together from all scored texts, which include the training texts, and
+counted where they meet.
+
+A text's score is a sum over its tokens. As every token but the last is also the one before another,
+and the end stands before the first, what depends on a single word's count is summed by word, and only
+the rest by pair.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.words import hashed_words, mix
@@ -114,16 +119,19 @@ class PairModel:
             level += 1
         return np.where(levels < 0, 0, self.least * 2.0**levels * 1.4)
 
-    def log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before, smoothed by single words."""
-        counts = self.word_counts(tokens)
-        rare = (self.tokens - int(self.counts.sum())) / (self.distinct - len(self.words) + 1)
-        single = (np.where(counts, counts, rare) + 1) / (self.tokens + self.distinct + 1)
-        end = int(self.word_counts(np.array([END]))[0])
-        before = np.r_[end, counts[:-1]].astype(float)
-        before[bounds[:-1]] = end
-        pairs = np.minimum(self.pair_counts(pairs_of(tokens, bounds)), before)
-        return np.log10((pairs + SMOOTHING * single) / (before + SMOOTHING))
+    def pair_gains(self, tokens: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's pair, what it adds to the score, and whether it must be counted anew.
+
+        No pair is more frequent than its words, so one with a word too rare for the filter is not in it.
+        The answer is the same wherever a pair occurs.
+        """
+        before = np.r_[np.int64(0), counts[:-1]]
+        before[bounds[:-1]] = self.word_counts(np.array([END]))[0]
+        pairs, most = pairs_of(tokens, bounds), np.minimum(counts, before)
+        seen = self.pair_counts(pairs)
+        settled = np.where(seen > 0, most >= self.least, (self.least == 1) & (counts > 0))
+        gains = np.log10(1 + np.minimum(seen, most) * (self.tokens + self.distinct + 1) / (SMOOTHING * (counts + 1)))
+        return pairs, np.where(settled, gains, 0.0), ~settled
 
 
 def learn_pairs(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
@@ -149,6 +157,13 @@ def learn_pairs(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
     return spark.sparkContext.broadcast(model), singles
 
 
+def _lists(wanted: np.ndarray, at: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
+    """The ``wanted`` tokens' values as one list of structs for each text; ``at`` is where texts begin."""
+    offsets = np.r_[0, np.cumsum(np.add.reduceat(wanted.astype(np.int64), at))]
+    values = pa.StructArray.from_arrays([pa.array(c[wanted]) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def _score(model: Broadcast):
     def run(batches):
         known, row_id = model.value, TaskContext.get().partitionId() << 40
@@ -159,16 +174,18 @@ def _score(model: Broadcast):
                 seen = counts > 0
                 at, n = bounds[:-1], len(bounds) - 1
                 base = np.add.reduceat(np.where(seen, np.log10(counts + 1) - unit, 0.0), at)
-                rare = tokens[~seen].view(np.int64)
-                offsets = np.r_[0, np.cumsum(np.add.reduceat((~seen).astype(np.int64), at))]
+                single = np.where(seen, np.log10((counts + 1) / (counts / SMOOTHING + 1)) - unit, 0.0)
+                pairs, gains, open_ = known.pair_gains(tokens, counts, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(row_id + np.arange(n)), batch.column("doc_id").slice(first, n), pa.array(np.diff(bounds)),
+                        pa.array(row_id + np.arange(n)), batch.column("doc_id").slice(first, n),
+                        batch.column("trained").slice(first, n), pa.array(np.diff(bounds)),
                         pa.array(np.add.reduceat(seen.astype(np.int64), at)), pa.array(base),
-                        pa.array(np.add.reduceat(known.log_probabilities(tokens, bounds), at)),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare)),
+                        pa.array(np.add.reduceat(single + gains, at)),
+                        _lists(~seen, at, gram=tokens.view(np.int64), pair=pairs.view(np.int64)),
+                        _lists(open_ & seen, at, pair=pairs.view(np.int64), n=counts),
                     ],
-                    ["row_id", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["row_id", "doc_id", "trained", "n_tokens", "n_known", "base_score", "score", "rare", "open"],
                 )
                 row_id += n
     return run
@@ -179,25 +196,37 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``; a null or empty text is the end token alone. Returns
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (log10 probability by single words with one added to each count) and ``score`` (by word pairs).
+    (log10 probability by single words with one added to each count) and ``score`` (by word pairs, smoothed
+    by single words).
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        F.coalesce(training, F.lit(False)).alias("trained"),
+    )
     model, counts = learn_pairs(documents.where(training))
     scored = materialize(texts.mapInArrow(
         _score(model),
-        "row_id long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
+        "row_id long, doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double, "
+        "rare array<struct<gram: long, pair: long>>, open array<struct<pair: long, n: long>>",
     ), spark, "scored")
-    tokens, unit = model.value.tokens, float(np.log10(model.value.tokens + model.value.distinct + 1))
-    rare = scored.select("row_id", F.explode("rare").alias("gram")).groupBy("gram", "row_id").agg(F.count("*").alias("times"))
-    found = rare.join(counts, "gram", "left").groupBy("row_id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - unit)).alias("more_base"),
+    tokens, cells = model.value.tokens, float(model.value.tokens + model.value.distinct + 1)
+    rare = scored.select("row_id", "trained", F.inline("rare")).join(counts, "gram", "left").select(
+        "row_id", "trained", "pair", F.coalesce("n", F.lit(0)).alias("n"), F.lit(True).alias("rare")
+    )
+    asked = rare.unionByName(scored.select("row_id", "trained", F.inline("open"), F.lit(False).alias("rare")))
+    n, of_rare = F.col("n"), lambda value: F.sum(F.when(F.col("rare"), value).otherwise(0))
+    gain = F.log10(1 + F.col("seen") * cells / (SMOOTHING * (n + 1)))
+    seen = F.sum(F.col("trained").cast("long")).over(Window.partitionBy("pair"))
+    found = asked.withColumn("seen", seen).groupBy("row_id").agg(
+        of_rare((n > 0).cast("long")).alias("more_known"),
+        of_rare(F.log10((n + 1) / cells)).alias("more_base"),
+        (of_rare(F.log10((n + 1) / cells / (n / SMOOTHING + 1))) + F.sum(gain)).alias("more_score"),
     )
-    return scored.drop("rare").join(found, "row_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
+    added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
+    return scored.drop("rare", "open", "trained").join(found, "row_id", "left").select(
+        "doc_id", "n_tokens", added("n_known", "more_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        added("base_score", "more_base"), added("score", "more_score"),
     )
 
 

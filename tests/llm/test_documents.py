@@ -167,6 +167,24 @@ def test_language_model_base_score_is_exact(documents, rows, monkeypatch):
         assert got[i].score < 0
 
 
+@pytest.mark.parametrize(("words", "pairs"), [(64, 1), (1 << 21, 1), (64, 256), (64, 1 << 23)])
+def test_language_model_score_counts_pairs_of_any_frequency(documents, rows, monkeypatch, words, pairs):
+    monkeypatch.setattr(ngram_lm, "WORDS", words)
+    monkeypatch.setattr(ngram_lm, "PAIRS", pairs)  # 1: no pair is in the filter
+    got = {r.doc_id: r.score for r in ngram_lm.score_documents(documents, F.col("doc_id") % 3 != 0).collect()}
+    texts = {i: [None, *words_of(t), None] for i, t, *_ in rows}
+    counts = Counter(w for i, t in texts.items() if i % 3 for w in t[1:])
+    seen = Counter(p for i, t in texts.items() if i % 3 for p in zip(t, t[1:]))
+    total, smoothing = sum(counts.values()), ngram_lm.SMOOTHING
+    for i, text in texts.items():
+        score = lambda factor: sum(
+            np.log10((factor * seen[a, b] + smoothing * (counts[b] + 1) / (total + len(counts) + 1)) / (counts[a] + smoothing))
+            for a, b in zip(text, text[1:])
+        )
+        least, most = (1, 1) if pairs == 1 else (0.7, 1.4)  # the filter gives counts to a factor of two
+        assert score(least) - 1e-6 <= got[i] <= score(most) + 1e-6
+
+
 def test_operators_take_an_empty_table(spark, nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
     assert packing.pack_documents(nothing).count() == 0
