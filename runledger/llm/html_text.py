@@ -1,8 +1,10 @@
 """Main text of web pages: dense regions of text among the tags.
 
 The standard library's parser turns a page into blocks as it streams by. Each block has a ratio of
-text to tags, zero inside menus, adverts and other furniture. The ratios are smoothed along the page
-with a Gaussian window, and the regions that reach the page's mean are content, kept whole.
+text to tags, zero inside menus, scripts and other furniture, and raised inside ``<article>`` and
+``<main>``. The ratios of each region are smoothed with a Gaussian window, and the regions that reach the
+page's mean are content, kept whole. A region is an ``<article>`` or ``<main>``, an element with a name
+such as "sidebar", or a run of blocks between these.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,20 @@ FURNITURE_NAMES = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|"
     r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+RAISED = 2.0
 WINDOW = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+class Place(NamedTuple):
+    """Where a block stands: in furniture, in which outermost article, and in which innermost named element."""
+    furniture: bool = False
+    article: int = 0
+    named: int = 0
+
+
 @dataclass
 class Block:
-    furniture: bool
-    content: bool
+    place: Place
     text: list[str] = field(default_factory=list)
     tags: int = 1
 
@@ -47,14 +57,17 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.blocks = [Block(False, False)]
+        self.open: list[tuple[str, Place]] = []
+        self.blocks = [Block(Place())]
+        self.elements = 0
+
+    def _place(self) -> Place:
+        return self.open[-1][1] if self.open else Place()
 
     def _begin(self) -> None:
-        furniture, content = self.open[-1][1:] if self.open else (False, False)
         last = self.blocks[-1]
-        if last.text or last.furniture != furniture or last.content != content:
-            self.blocks.append(Block(furniture, content))
+        if last.text or last.place != self._place():
+            self.blocks.append(Block(self._place()))
 
     def _close(self, tag: str, within: frozenset[str] | None = None) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -74,12 +87,16 @@ class _Blocks(HTMLParser):
             self._close("p", INLINE)
             if tag == "li":
                 self._close("li", INLINE)
-        furniture, content = self.open[-1][1:] if self.open else (False, False)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        furniture = furniture or tag in FURNITURE or (tag == "header" and not content)
-        furniture = furniture or (tag not in ("html", "body") and bool(FURNITURE_NAMES.search(named)))
-        self.open.append((tag, furniture, content or tag in CONTENT))
-        if tag not in INLINE or furniture != self.blocks[-1].furniture:
+        self.elements += 1
+        furniture, article, named = self._place()
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        furniture = furniture or tag in FURNITURE or (tag == "header" and not article)
+        if tag not in ("html", "body") and FURNITURE_NAMES.search(names):
+            named = self.elements
+        if tag in CONTENT:
+            article = article or self.elements
+        self.open.append((tag, Place(furniture, article, named)))
+        if tag not in INLINE or self._place() != self.blocks[-1].place:
             self._begin()
 
     def handle_startendtag(self, tag, attrs):
@@ -90,14 +107,25 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         self.blocks[-1].tags += 1
         self._close(tag)
-        furniture = self.open[-1][1] if self.open else False
-        if tag not in INLINE or furniture != self.blocks[-1].furniture:
+        if tag not in INLINE or self._place() != self.blocks[-1].place:
             self._begin()
 
     def handle_data(self, data):
         self.blocks[-1].text.append(data)
 
 
+def _regions(places: list[Place]) -> dict[tuple[int, int, int], list[int]]:
+    """The blocks of each region, under its named element, its article and the start of its run."""
+    regions, start = {}, 0
+    for i, (furniture, article, named) in enumerate(places):
+        if furniture or article or named:
+            start = i
+        if not furniture:
+            key = (named, 0, 0) if named else (0, article, 0) if article else (0, 0, start)
+            regions.setdefault(key, []).append(i)
+    return regions
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, a line per block; empty if there is none."""
     parser = _Blocks()
@@ -105,18 +133,13 @@ def main_text(html: str | None) -> str:
     parser.close()
     lines = [(" ".join("".join(b.text).split()), b) for b in parser.blocks]
     lines = [(text, b) for text, b in lines if text]
-    article = any(b.content and not b.furniture for _, b in lines)
-    wanted = [not b.furniture and (b.content or not article) for _, b in lines]
-    if not any(wanted):
-        return ""
-    ratio = np.array([len(text) / b.tags if w else 0.0 for (text, b), w in zip(lines, wanted)])
-    smooth = np.convolve(ratio, WINDOW / WINDOW.sum())[2:-2]
-    edges = np.flatnonzero(np.diff(np.array([False, *wanted, False]).astype(int)))
-    kept = []
-    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if article or smooth[start:end].max() >= smooth.mean():
-            kept += [text for text, _ in lines[start:end]]
-    return "\n".join(kept)
+    ratio = np.array([len(text) / b.tags * (RAISED if b.place.article else 1) for text, b in lines])
+    regions = _regions([b.place for _, b in lines])
+    smooth = {key: np.convolve(ratio[own], WINDOW / WINDOW.sum())[2:-2] for key, own in regions.items()}
+    judged = [key for key in regions if not key[0]]
+    mean = sum(smooth[key].sum() for key in judged) / max(len(lines), 1)
+    kept = sorted(i for key in judged if smooth[key].max() >= mean for i in regions[key])
+    return "\n".join(lines[i][0] for i in kept)
 
 
 def extracted(html: Column) -> Column:

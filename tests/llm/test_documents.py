@@ -204,6 +204,18 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+STORY = "".join(f"<div>{'A long paragraph of the story, number %d. ' % i * 6}</div>" for i in range(4))
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><nav>m</nav>{STORY}<article><h3>Next</h3><p>Read more</p></article></body>",
+    f"<body><article><h3>Next</h3><p>Read more</p></article>{STORY}</body>",
+])
+def test_a_small_article_does_not_displace_the_story(page):
+    text = html_text.main_text(page)
+    assert text.count("A long paragraph") == 24 and "Read more" not in text
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, documents):
     docs, sizes = documents, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
