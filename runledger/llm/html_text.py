@@ -5,6 +5,9 @@ text to tags, zero inside menus, scripts and other furniture, and raised inside
 ``<main>``. The ratios of each region are smoothed with a Gaussian window, and the regions that reach the
 page's mean are content, kept whole. A region is an ``<article>`` or ``<main>``, an element with a name
 such as "sidebar", or a run of blocks between these.
+
+Elements with such names are furniture too, unless they hold nearly all text of the page, and far denser
+text than the rest: then the name is on a wrapper of the content.
 """
 
 from __future__ import annotations
@@ -28,13 +31,16 @@ FURNITURE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
 CONTENT = frozenset(["article", "main"])
-#: Words of class, id and role attributes that name furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|"
-    r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
+_NAME = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
+    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
+    r"sponsored|subscribe|toolbar|widget)"
 )
+#: Whole names in class, id and role attributes that mean furniture; "cookie-banner" does, "has-sidebar" does not.
+FURNITURE_NAMES = re.compile(rf"(?<!\S){_NAME}(?:[_-]+{_NAME})*(?!\S)")
 RAISED = 2.0
+#: How many times the text outside, and its density, a named element must have to count as a wrapper.
+WRAPPER_TEXT, WRAPPER_DENSITY = 4, 2
 WINDOW = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -136,7 +142,14 @@ def main_text(html: str | None) -> str:
     ratio = np.array([len(text) / b.tags * (RAISED if b.place.article else 1) for text, b in lines])
     regions = _regions([b.place for _, b in lines])
     smooth = {key: np.convolve(ratio[own], WINDOW / WINDOW.sum())[2:-2] for key, own in regions.items()}
+    sizes = {key: sum(len(lines[i][0]) for i in own) for key, own in regions.items()}
     judged = [key for key in regions if not key[0]]
+    size, density = sum(sizes[key] for key in judged), max((smooth[key].max() for key in judged), default=0)
+    for key in sorted((key for key in regions if key[0]), key=sizes.get, reverse=True):
+        if sizes[key] <= WRAPPER_TEXT * size or smooth[key].max() <= WRAPPER_DENSITY * density:
+            break
+        judged.append(key)
+        size, density = size + sizes[key], smooth[key].max()
     mean = sum(smooth[key].sum() for key in judged) / max(len(lines), 1)
     kept = sorted(i for key in judged if smooth[key].max() >= mean for i in regions[key])
     return "\n".join(lines[i][0] for i in kept)

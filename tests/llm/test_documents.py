@@ -216,6 +216,19 @@ def test_a_small_article_does_not_displace_the_story(page):
     assert text.count("A long paragraph") == 24 and "Read more" not in text
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "post no-sidebar"])
+def test_a_part_of_a_class_name_is_no_furniture(names):
+    page = f"<body><div class='{names}'>{STORY}</div><div>{'Another long region of text. ' * 9}</div></body>"
+    assert html_text.main_text(page).count("A long paragraph") == 24
+
+
+def test_a_wrapper_named_as_furniture_keeps_its_dense_text():
+    page = f"<body><h1>Title</h1><div class='widget'>{STORY}<div class='comments'><p>first!</div></div></body>"
+    text = html_text.main_text(page)
+    assert text.count("A long paragraph") == 24 and "first!" not in text
+    assert "Buy" not in html_text.main_text(f"<body>{STORY}<div class='ad-banner'>{'Buy this now. ' * 40}</div></body>")
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, documents):
     docs, sizes = documents, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
