@@ -18,8 +18,11 @@ from runledger.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    return docs.where(identified(F.col("text"), learn_languages(docs)).lang != UNDETERMINED)
+    """Drop documents without a language: null texts and texts without letters.
+
+    Where no document is labelled, all texts with letters stay.
+    """
+    return docs.where(~identified(F.col("text"), learn_languages(docs)).lang.eqNullSafe(UNDETERMINED))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,11 +75,13 @@ class LanguageReader:
                 return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
-    def read(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among the known ones."""
+    def read(self, text: str | None) -> tuple[str | None, float]:
+        """The likeliest language and its probability among the known ones; None if none is known."""
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not words:
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         if len(self.places) > REMEMBERED_WORDS:
             self.places.clear()
         counts = Counter(words)
@@ -122,7 +124,10 @@ def learn_languages(labelled: DataFrame) -> Broadcast:
 
 
 def identified(text: Column, model: Broadcast) -> Column:
-    """``lang`` and ``score`` (0 to 1) of a whole text; ``und`` and 0 if it is null or has no letters."""
+    """``lang`` and ``score`` (0 to 1) of a whole text; ``und`` and 0 if it is null or has no letters.
+
+    A model without languages gives texts with letters a null ``lang``.
+    """
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         if id(model.value) not in _readers:

@@ -154,6 +154,11 @@ def test_language_is_found_and_texts_without_letters_are_undetermined(documents,
     assert all(found[i].lang == lang and 0 <= found[i].score <= 1 for i, _, lang, *_ in rows[12:52])
 
 
+def test_unlabelled_documents_keep_their_place(spark, documents):
+    kept = corpus_pipeline.keep_known_languages(spark, documents.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.count() == documents.count() - 4
+
+
 def test_language_model_base_score_is_exact(documents, rows, monkeypatch):
     monkeypatch.setattr(ngram_lm, "WORDS", 64)  # most words are rare then, and counted by the join
     got = {r.doc_id: r for r in ngram_lm.score_documents(documents, F.col("doc_id") % 3 != 0).collect()}
