@@ -3,7 +3,9 @@
 Each document gets a rate, how often the mix takes it. Of all rates that meet the targets, the ones
 nearest to taking every word once (in relative entropy) are exponentials of a sum of multipliers,
 one per margin value. The multipliers solve a smooth convex problem; each Newton iteration sums its
-gradient and curvature over the distributed table of cells. Rates are then rounded to whole copies.
+gradient and curvature over the distributed table of cells. With sources as the only margin no multiplier
+depends on another, so each source's row takes its own Newton steps, however many sources there are.
+Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -13,29 +15,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.ngram_join import sent_if_small
 from runledger.llm.words import WORD_PATTERN
-from runledger.operators.sequence import rank_within
+from runledger.operators.sequence import dense_index, rank_within
 from runledger.workspace import materialize
 
 MARGIN_VALUES = 4096
 MOST_REPEATS = 3.0
 
 
-def limited_shares(sizes: dict, weights: dict, most: float = MOST_REPEATS) -> dict:
-    """Share the total of ``sizes`` by weight; none gets over ``most`` times its own size.
+def limited_share(sources: DataFrame, most: float = MOST_REPEATS) -> Column:
+    """Each source's part by ``weight`` of the total ``source_size``; none gets over ``most`` times its own.
 
     What exceeds a limit is shared anew by weight among the others until none is above.
     """
-    left, open_, shares = float(sum(sizes.values())), set(sizes), {}
-    while open_:
-        total = sum(weights[s] for s in open_)
-        full = {s for s in open_ if left * weights[s] / total > most * sizes[s]}
-        if not full:
-            return shares | {s: left * weights[s] / total for s in open_}
-        shares |= {s: most * sizes[s] for s in full}
-        left -= sum(most * sizes[s] for s in full)
-        open_ -= full
-    return shares
+    weight, limit, level = F.col("weight"), most * F.col("source_size"), 0.0
+    while True:
+        full = weight * level > limit
+        left, open_ = sources.agg(
+            F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0.0)), F.sum(F.when(~full, weight))
+        ).first()
+        if not open_ or left / open_ <= level * (1 + 1e-12):
+            return F.least(weight * level, limit)
+        level = left / open_
+
+
+def _rate(size: Column, target: Column) -> Column:
+    """How often to take a source of ``size`` to reach ``target``; once if either is zero."""
+    @F.arrow_udf("double")
+    def solve(sizes: pa.Array, targets: pa.Array) -> pa.Array:
+        size, goal = (c.to_numpy(zero_copy_only=False).astype(float) for c in (sizes, targets))
+        free = (size > 0) & (goal > 0)
+        size, goal = np.where(free, size, 1.0), np.where(free, goal, 1.0)
+        multiplier = np.zeros(len(size))
+        while (np.abs(miss := 1 - goal / (size * np.exp(multiplier))) > 1e-12).any():
+            multiplier -= np.clip(miss, -2, 2)
+        return pa.array(np.exp(multiplier))
+    return solve(size, target)
 
 
 def _moments(columns: list[str], multipliers: list[dict]):
@@ -112,32 +128,26 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     spark = documents.sparkSession
     order = F.struct((-F.col("size")).alias("size"), F.xxhash64(*documents.columns).alias("hash")).alias("_order")
     ranked = rank_within(documents.select(F.struct("*").alias("document"), "source", "size", order), "source", "_order")
-    cells = materialize(documents.groupBy("source").agg(F.sum("size").alias("size")), spark, "source-sizes")
-    sizes = {r["source"]: r["size"] for r in cells.limit(MARGIN_VALUES + 1).collect()}
-    if len(sizes) > MARGIN_VALUES:
-        raise ValueError(f"more than {MARGIN_VALUES} sources")
-    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
-    targets = limited_shares(sizes, {s: weights[n % len(weights)] for n, s in enumerate(ordered)}, most)
-    multipliers = balance(cells, {"source": targets})[0]
-    rates = {s: float(np.exp(multipliers.get(s, 0.0))) for s in ordered}
-
-    plan = spark.createDataFrame(
-        [(s, sizes[s], float(targets[s]), rates[s]) for s in ordered],
-        "_source string, source_size long, target double, _rate double",
+    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    turn = (F.col("row_index") % len(weights) + 1).cast("int")
+    sources = dense_index(sizes, [F.col("source").asc_nulls_last()]).withColumn(
+        "weight", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), turn)
     )
-    rounded = ranked.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", _copies())
-    taken = {r["source"]: r["taken"] for r in rounded.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
-    missing = spark.createDataFrame([(s, targets[s] - taken[s]) for s in ordered], "_of string, missing double")
+    targets = sources.select(F.col("source").alias("_source"), "source_size", limited_share(sources, most).alias("target"))
+    plan = sent_if_small(materialize(targets.withColumn("_rate", _rate(F.col("source_size"), F.col("target"))), spark, "source-plan"))
+    rounded = ranked.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", _copies())
+    taken = rounded.groupBy(F.col("source").alias("_of"), "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    missing = sent_if_small(materialize(taken.select("_of", (F.col("target") - F.col("taken")).alias("missing")), spark, "missing"))
     step = F.when(F.col("missing") > 0, 1).otherwise(-1)
     gain = F.abs("missing") - F.abs(F.abs("missing") - F.col("size"))
     fits = (gain > 0) & (F.col("copies") + step).between(0, int(most))
-    open_ = rounded.join(F.broadcast(missing), F.col("source").eqNullSafe(F.col("_of"))).where(fits)
+    open_ = rounded.join(missing, F.col("source").eqNullSafe(F.col("_of"))).where(fits)
     best = open_.groupBy("source").agg(F.max_by(F.struct("rank", step.alias("step")), F.struct(gain, "rank")).alias("best"))
-    changes = spark.createDataFrame(
-        [(r["source"], r["best"]["rank"], r["best"]["step"]) for r in best.collect()], "_of string, _rank long, _step int"
-    )
+    changes = sent_if_small(materialize(
+        best.select(F.col("source").alias("_of"), F.col("best.rank").alias("_rank"), F.col("best.step").alias("_step")), spark, "changes"
+    ))
     changed = F.col("source").eqNullSafe(F.col("_of")) & (F.col("rank") == F.col("_rank"))
-    return rounded.join(F.broadcast(changes), changed, "left").select(
+    return rounded.join(changes, changed, "left").select(
         "document.*", "source_size", "target", (F.col("copies") + F.coalesce("_step", F.lit(0))).alias("copies")
     )
 

@@ -140,6 +140,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed[mixed.source == "b"].target.iloc[0] == 3 * mixed[mixed.source == "b"]["size"].sum()
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    rows = spark.range(15000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("site-"), F.col("id") % 5000).alias("source"), (F.col("id") % 7 + 1).alias("size")
+    )
+    mixed = source_mix.mix_sources(rows).toPandas()
+    assert len(mixed) == 15000 and mixed.copies.between(0, 3).all()
+    own = mixed.assign(taken=mixed["size"] * mixed.copies).groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
+    assert np.isclose(own.target.sum(), own.source_size.sum()) and ((own.taken - own.target).abs() <= 7).all()
+
+
 def test_balance_meets_two_margins_at_once(spark):
     cells = spark.createDataFrame([("a", "x", 10), ("a", "y", 30), ("b", "x", 20), ("b", "y", 40)], "s string, l string, size long")
     s, l = source_mix.balance(cells, {"s": {"a": 60.0, "b": 40.0}, "l": {"x": 50.0, "y": 50.0}})
