@@ -54,9 +54,10 @@ class _Blocks:
         empty = blocks - len(first)
         if empty < equal:
             return out, equal - empty
-        # So many blocks are empty that they may be the only equal ones: they count as well.
+        # So many blocks are empty that they may be the only equal ones: they count as well. A linked set
+        # with fewer empty blocks does not give them out, so that only one block is sure to be shared.
         places = np.setdiff1d(np.arange(blocks, dtype=np.uint64), place)
-        return np.concatenate([out, mix(mix(np.array([salt + np.uint64(1)])) + places)]), equal
+        return np.concatenate([out, mix(mix(np.array([salt + np.uint64(1)])) + places)]), 1
 
 
 def _set_key(tokens: np.ndarray) -> int:

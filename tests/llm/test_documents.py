@@ -76,6 +76,15 @@ def test_similar_documents_match_all_pairs(documents, rows, size, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), first[i]) for i, s in sets.items()]
 
 
+def test_short_near_copies_are_found_by_any_of_their_blocks(spark):
+    rows = []
+    for i in range(2000):
+        text = " ".join(f"w{i}x{j}" for j in range(4 + i % 2))
+        rows += [(2 * i, text), (2 * i + 1, f"{text} goodbye")]  # many texts share the closing word
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert [r for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_token_files_give_back_every_id(spark, documents, rows, tokenizer):
     manifest = token_files.write_token_files(documents, new_folder(spark, "token-files"))
     want, start = {}, 0
