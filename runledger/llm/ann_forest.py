@@ -2,7 +2,7 @@
 
 The trees are grown on a bounded sample; every vector is then filed in one leaf of each tree. A
 query walks all trees through one shared priority queue, nearest side first, until it has visited a
-share of the leaves, and the vectors there are scored exactly.
+share of the leaves and met enough vectors, and the vectors there are scored exactly.
 
 To find large inner products and not just near directions, vectors get one more component that
 makes them equally long; a query's is zero.
@@ -34,7 +34,7 @@ class Forest:
         self.width, self.depth = sample.shape[1], depth
         self.longest = float(np.sqrt((sample**2).sum(axis=1).max(initial=0)))
         random = np.random.default_rng(seed)
-        sample = self.lifted(sample)
+        drawn, sample = sample, self.lifted(sample)
         inner = 2**depth - 1
         self.normals, self.cuts = np.zeros((trees, inner, self.width + 1)), np.zeros((trees, inner))
         for tree in range(trees):
@@ -48,6 +48,7 @@ class Forest:
                 cut = np.median(side) if len(here) else 0.0
                 self.normals[tree, node], self.cuts[tree, node] = normal, cut
                 held[2 * node + 1], held[2 * node + 2] = here[side <= cut], here[side > cut]
+        self.sizes = [np.bincount(leaf, minlength=2 * inner + 1).tolist() for leaf in self.leaves(drawn).T]
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0))
@@ -63,8 +64,11 @@ class Forest:
                 node[:, tree] = 2 * node[:, tree] + 1 + side[np.arange(len(vectors)), node[:, tree]]
         return node
 
-    def visits(self, queries: np.ndarray, share: float = VISITED) -> list[list[tuple[int, int]]]:
-        """For each query the ``(tree, leaf)`` pairs it opens, nearest first over all trees."""
+    def visits(self, queries: np.ndarray, least: int, share: float = VISITED) -> list[list[tuple[int, int]]]:
+        """For each query the ``(tree, leaf)`` pairs it opens, nearest first over all trees.
+
+        It goes on until the leaves of one tree, which have no vector in common, hold ``least`` of the sample.
+        """
         margins = np.einsum("qd,tnd->qtn", np.column_stack([queries, np.zeros(len(queries))]), self.normals) - self.cuts
         inner = self.cuts.shape[1]
         wanted = int(np.ceil(share * len(self.cuts) * (inner + 1)))
@@ -72,10 +76,12 @@ class Forest:
         for margin in margins:
             margin = margin.tolist()
             queue, opened = [(0.0, tree, 0) for tree in range(len(margin))], []
-            while queue and len(opened) < wanted:
+            met = [0] * len(margin)
+            while queue and (len(opened) < wanted or max(met) < least):
                 far, tree, node = heapq.heappop(queue)
                 if node >= inner:
                     opened.append((tree, node))
+                    met[tree] += self.sizes[tree][node]
                     continue
                 side = margin[tree][node]
                 heapq.heappush(queue, (max(far, side), tree, 2 * node + 1))
@@ -95,14 +101,14 @@ def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def _file(forest: Forest):
-    """A row per vector and tree, and a row per query and visited leaf."""
+def _file(forest: Forest, k: int):
+    """A row per vector and tree, and a row per query and visited leaf; the query itself is one vector it meets."""
     def run(batches):
         for batch in batches:
             vectors = matrix(batch.column("vector"), forest.width)
             filed = forest.leaves(vectors)
             asks = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False))
-            opened = forest.visits(vectors[asks])
+            opened = forest.visits(vectors[asks], k + 1)
             rows = np.concatenate([np.repeat(np.arange(len(filed)), filed.shape[1]), np.repeat(asks, [len(o) for o in opened])])
             where = np.array([p for o in opened for p in o], np.int64).reshape(-1, 2)
             kept = batch.select(["vec_id", "row_index", "vector"]).take(pa.array(rows))
@@ -152,7 +158,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     drawn = numbered.where(F.pmod(F.xxhash64("row_index"), F.lit(max(n, 1))) < SAMPLE).orderBy("row_index").select("vector")
     sample = matrix(drawn.toArrow().column("vector"))
     filed = materialize(numbered.mapInArrow(
-        _file(Forest(sample)), "tree long, leaf long, is_query boolean, vec_id long, row_index long, vector array<double>"
+        _file(Forest(sample), k), "tree long, leaf long, is_query boolean, vec_id long, row_index long, vector array<double>"
     ), vectors.sparkSession, "filed")
     # One row per leaf: how many chunks its vectors fill. A query meets every chunk of a leaf it opens.
     leaves = filed.where(~F.col("is_query")).groupBy("tree", "leaf").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))

@@ -31,6 +31,13 @@ def test_exact_search_finds_all_with_ties(spark, monkeypatch, scale):
     assert got == {q: brute(vectors, q, 5) for q in range(0, 350, 20)}
 
 
+@pytest.mark.parametrize("n", [10, 21])
+def test_forest_finds_all_others_in_a_small_table(spark, n):
+    vectors = np.random.default_rng(3).normal(size=(n, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    assert ann_forest.nearest(table, F.lit(True), 20).count() == n * min(n - 1, 20)
+
+
 def test_forest_reaches_its_recall_and_handles_few_rows(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
