@@ -20,15 +20,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _byte_values() -> np.ndarray:
-    """One random 64-bit value per byte; 0 for white space, and A-Z as a-z."""
+def byte_values(between: list[int]) -> np.ndarray:
+    """One random 64-bit value per byte; 0 for those that stand between words, and A-Z as a-z."""
     values = np.random.default_rng(2718).integers(1, 2**64, 256, dtype=np.uint64)
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[[0x20, *range(0x09, 0x0E)]] = 0
+    values[between] = 0
     return values
 
 
-_VALUES = _byte_values()
+_VALUES = byte_values([0x20, *range(0x09, 0x0E)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,8 +50,8 @@ def run_hashes(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(sums * _powers(_INVERSE, len(values))[at])
 
 
-def _hash_bytes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = _VALUES[data]
+def _hash_bytes(data: np.ndarray, bounds: np.ndarray, of_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = of_byte[data]
     inside = values != 0
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -80,14 +80,14 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, of_byte: np.ndarray = _VALUES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, hashes, bounds)`` for slices of a string column.
 
     The words of row ``first_row + i`` are ``hashes[bounds[i]:bounds[i + 1]]``. Null and empty
-    texts have no words.
+    texts have no words. ``of_byte``, from :func:`byte_values`, says which bytes words consist of.
     """
     for row, data, bounds in text_slices(texts):
-        yield row, *_hash_bytes(data, bounds)
+        yield row, *_hash_bytes(data, bounds, of_byte)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
