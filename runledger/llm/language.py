@@ -9,19 +9,22 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.workspace import materialize
+
 UNDETERMINED = "und"
-SAMPLED_TEXTS, KNOWN_WORDS, LONGEST_GRAM = 2_000, 50_000, 5
-REMEMBERED_WORDS = 500_000
+SAMPLED_TEXTS, LONGEST_GRAM = 2_000, 5
+REMEMBERED_WORDS = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_readers: dict[int, LanguageReader] = {}
+_COUNTS = "lang string, part string, n long"
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -29,6 +32,32 @@ def _grams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
+@dataclass
+class LanguageModel:
+    """Log frequencies in each language: a row of ``scores`` for each word, and one for each character n-gram."""
+
+    languages: list[str]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, words: dict[str, dict[str, int]], grams: dict[str, dict[str, int]]) -> LanguageModel:
+        """From counts by language; n-grams of each size are as likely together as all words."""
+        languages = sorted(words)
+        tables = [words, *({k: {g: n for g, n in grams.get(k, {}).items() if len(g) == size} for k in languages} for size in range(1, LONGEST_GRAM + 1))]
+        places, scores = [], [np.empty((0, len(languages)))]
+        for table in tables:
+            known = {key: place for place, key in enumerate(dict.fromkeys(key for k in languages for key in table[k]))}
+            counts = np.zeros((len(known), len(languages)))
+            for column, k in enumerate(languages):
+                counts[[known[key] for key in table[k]], column] = list(table[k].values())
+            before = sum(map(len, scores))
+            places.append({key: place + before for key, place in known.items()})
+            scores.append(np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(known))))
+        return cls(languages, places[0], {k: v for table in places[1:] for k, v in table.items()}, np.concatenate(scores))
+
+
 class _Places(dict):
     """The row of each word in a table of scores; a new word is scored when first asked for."""
 
@@ -45,68 +74,66 @@ class _Places(dict):
 
 
 class LanguageReader:
-    """Scores texts with the words counted in each language: ``{language: {word: count}}``."""
-
-    def __init__(self, counts: dict[str, dict[str, int]]):
-        self.languages = sorted(counts)
-        self.words = self._logs({k: counts[k] for k in self.languages})
-        self.grams = {}
-        for size in range(1, LONGEST_GRAM + 1):
-            of_size = {k: Counter() for k in self.languages}
-            for language, words in counts.items():
-                for word, n in words.items():
-                    for gram in _grams(word, size):
-                        of_size[language][gram] += n
-            self.grams |= self._logs(of_size)
-        self.places = _Places(self._score, len(self.languages))
-
-    @staticmethod
-    def _logs(counts: dict[str, dict[str, int]]) -> dict[str, np.ndarray]:
-        known = {k for words in counts.values() for k in words}
-        totals = np.array([sum(words.values()) for words in counts.values()]) + 0.5 * len(known)
-        return {k: np.log((np.array([words.get(k, 0) for words in counts.values()]) + 0.5) / totals) for k in known}
+    """Scores texts by a model, remembering up to about ``REMEMBERED_WORDS`` words."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.places = _Places(self._score, len(model.languages))
 
     def _score(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
+        model = self.model
+        if word in model.words:
+            return model.scores[model.words[word]]
         for size in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for g in _grams(word, size) if g in self.grams]
+            known = [model.grams[g] for g in _grams(word, size) if g in model.grams]
             if known:
-                return sum(known) / len(known)
-        return np.zeros(len(self.languages))
+                return model.scores[known].mean(axis=0)
+        return np.zeros(len(model.languages))
 
     def read(self, text: str | None) -> tuple[str | None, float]:
         """The likeliest language and its probability among the known ones; None if none is known."""
         words = _LETTERS.findall((text or "").lower())
         if not words:
             return UNDETERMINED, 0.0
-        if not self.languages:
+        if not self.model.languages:
             return None, 0.0
         if len(self.places) > REMEMBERED_WORDS:
-            self.places.clear()
+            self.places = _Places(self._score, len(self.model.languages))
         counts = Counter(words)
         places = np.fromiter(map(self.places.__getitem__, counts), np.int64, len(counts))
         total = np.fromiter(counts.values(), float, len(counts)) @ self.places.table[places]
         best = int(np.argmax(total))
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+
+def _counted(rows: Iterator[tuple[str, Iterator[str], int]]) -> pa.RecordBatch:
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for lang, parts, n in rows:
+        for part in parts:
+            counts[lang][part] += n
+    flat = [(lang, part, n) for lang, of in counts.items() for part, n in of.items()]
+    columns = list(zip(*flat)) or [()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "part", "n"])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: dict[str, Counter] = defaultdict(Counter)
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            counts[lang].update(_LETTERS.findall(text.lower()))
-        rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
-        columns = list(zip(*rows)) or [()] * 3
-        kinds = (pa.string(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "word", "n"])
+        texts = zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist())
+        yield _counted((lang, _LETTERS.findall(text.lower()), 1) for lang, text in texts)
+
+
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = lambda word: (gram for size in range(1, LONGEST_GRAM + 1) for gram in _grams(word, size))
+    for batch in batches:
+        words = zip(*(batch.column(c).to_pylist() for c in ("lang", "part", "n")))
+        yield _counted((lang, grams(word), n) for lang, word, n in words)
 
 
 def learn_languages(labelled: DataFrame) -> Broadcast:
     """Learn from ``text`` and ``lang``; rows that lack either are left out.
 
-    Reads about ``SAMPLED_TEXTS`` whole texts of each language, chosen by a hash of the text, and
-    keeps each language's ``KNOWN_WORDS`` most frequent words, so the model's size is bounded.
+    Reads about ``SAMPLED_TEXTS`` whole texts of each language, chosen by a hash of the text, and keeps all
+    their words, so the model does not grow with the table.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -114,30 +141,30 @@ def learn_languages(labelled: DataFrame) -> Broadcast:
     wanted = F.lit(False)
     for lang, n in sizes.items():
         wanted = wanted | ((F.col("lang") == lang) & (share < SAMPLED_TEXTS / n))
-    counted = rows.where(wanted).mapInArrow(_word_counts, "lang string, word string, n long")
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("place", F.row_number().over(top))
-    model: dict[str, dict[str, int]] = defaultdict(dict)
-    for lang, word, n, _ in words.where(F.col("place") <= KNOWN_WORDS).collect():
-        model[lang][word] = n
-    return labelled.sparkSession.sparkContext.broadcast(dict(model))
+    total = lambda counts: counts.groupBy("lang", "part").agg(F.sum("n").alias("n"))
+    words = materialize(total(rows.where(wanted).mapInArrow(_word_counts, _COUNTS)), labelled.sparkSession, "words")
+    grams = total(words.repartition(labelled.sparkSession.sparkContext.defaultParallelism).mapInArrow(_gram_counts, _COUNTS))
+    tables = []
+    for counts in (words, grams):
+        tables.append(defaultdict(dict))
+        for lang, part, n in zip(*(column.to_pylist() for column in counts.toArrow().columns)):
+            tables[-1][lang][part] = n
+    return labelled.sparkSession.sparkContext.broadcast(LanguageModel.of(*tables))
 
 
 def identified(text: Column, model: Broadcast) -> Column:
     """``lang`` and ``score`` (0 to 1) of a whole text; ``und`` and 0 if it is null or has no letters.
 
-    A model without languages gives texts with letters a null ``lang``.
+    A model without languages gives texts with letters a null ``lang``. What a task remembers is freed when it ends.
     """
     @F.arrow_udf("lang string, score double")
-    def identify(texts: pa.Array) -> pa.Array:
-        if id(model.value) not in _readers:
-            _readers.clear()
-            _readers[id(model.value)] = LanguageReader(model.value)
-        read = _readers[id(model.value)].read
-        found = [read(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
-        )
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = LanguageReader(model.value)
+        for texts in batches:
+            found = [reader.read(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
+            )
     return identify(text.cast("string"))
 
 

@@ -260,3 +260,14 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, documents):
         assert docs.columns == documents.columns
         sizes.append(docs.select("doc_id").distinct().count())
     assert sizes[0] == documents.count() - 4 and sizes[1] == sizes[0] - 6
+
+
+def test_pipeline_packs_what_all_stages_keep(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    packed = corpus_pipeline.run(spark, root).cache()
+    kept = packed.select("doc_id").distinct()
+    clean = documents.where("text RLIKE '[a-z]'").join(ngram_join.similar_documents(documents).where("doc_id = component_id"), "doc_id", "left_semi")
+    assert kept.exceptAll(clean.select("doc_id")).count() == 0
+    assert kept.count() > 0.8 * clean.count()  # the mix takes small documents of large sources less than once
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
