@@ -31,7 +31,7 @@ from runledger.workspace import materialize
 WORDS, PAIRS = 1 << 21, 1 << 22
 SEGMENTS, BITS_PER_ENTRY = 64, 16
 SMOOTHING = 1000.0
-COUNTED_AT_ONCE, PART_TOKENS = 4_000_000, 1 << 21
+COUNTED_AT_ONCE, PART_TOKENS = 1_000_000, 1 << 20
 END = np.uint64(0x1D8E4E27C47D124F)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _TRAINED = 1 << 32  # counts hold occurrences in training texts in units of this, beside those in all texts
