@@ -119,6 +119,12 @@ def typed_value(rec: Column, field: Field) -> Column:
     raise ValueError(f"unknown field kind {field.kind!r}")
 
 
+def value_at(rec: Column, path: str, spark_type: str) -> Column:
+    """The value under a dotted key path as a Spark type, by the rules above where they name the type; else NULL."""
+    kind = {"string": STRING, "timestamp_ntz": TIMESTAMP, "decimal(38,0)": COUNTER, "double": DOUBLE}.get(spark_type.replace(" ", "").lower())
+    return typed_value(rec, Field(path, kind)) if kind else F.try_variant_get(rec, _path(path), spark_type)
+
+
 def conversion_failed(rec: Column, field: Field, value: Column) -> Column:
     """True when the field holds a non-null value that did not convert."""
     if field.kind in (STRING, JSON):

@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Keep, per key, the row that is greatest in ``order`` (the last arrival).
+class InsertRefused(ValueError):
+    """An insert with a NULL, repeated or already stored key; nothing was inserted."""
+
+
+def latest_per_key(rows: DataFrame, key: str | list[str], order: list[str | Column]) -> DataFrame:
+    """Keep, per key, the row that is greatest in ``order`` (the last arrival); columns may bring an order of their own.
 
     ``row_number() == 1`` plans as a ``WindowGroupLimit`` on both sides of the shuffle, so a hot
     key is reduced to one row per map task before it is exchanged.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order])
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -33,25 +37,30 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "id") -> Data
     return kept.unionByName(source.select(*target.columns))
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add rows as they are, without matching keys."""
-    return target.unionByName(rows.select(*target.columns))
+def refused_keys(target: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
+    """Why ``rows`` cannot be inserted: each offending key with ``null``, ``repeated`` or ``stored``.
+
+    Only the keys are read and shuffled, combined before the shuffle.
+    """
+    keys = rows.groupBy(key).agg(F.count("*").alias("n"))
+    bad = keys.where(F.col(key).isNull() | (F.col("n") > 1)).select(key, F.when(F.col(key).isNull(), "null").otherwise("repeated").alias("reason"))
+    return bad.unionByName(target.select(key).join(keys.select(key), key, "left_semi").distinct().select(key, F.lit("stored").alias("reason")))
 
 
-def insert_rows(target: DataFrame, rows: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Insert user rows that may lack columns: missing columns are NULL, ``loaded_at`` defaults to now.
+def new_rows(target: DataFrame, rows: DataFrame, loaded_at: Column | None = None, key: str = "id", named: int = 20) -> DataFrame:
+    """``rows`` as they are to be added to ``target``, or :class:`InsertRefused` if one of their keys is bad.
 
-    Keys are not checked here; run :func:`key_violations` on the result to find repeats.
+    An insert is refused whole if a key is NULL, given twice or already stored; the error counts the offending keys
+    and names the first ``named``. Columns that ``rows`` lack are NULL, and ``loaded_at`` defaults to the time
+    of the insert, the same for all rows; a given one is kept.
     """
-    stamp = loaded_at if loaded_at is not None else F.localtimestamp()
-    filled = rows.select(*[
-        (F.col(c) if c in rows.columns else (stamp if c == "loaded_at" else F.lit(None))).cast(
-            target.schema[c].dataType).alias(c)
-        for c in target.columns
-    ])
-    if "loaded_at" in rows.columns:
-        filled = filled.withColumn("loaded_at", F.coalesce(F.col("loaded_at"), stamp.cast("timestamp_ntz")))
-    return target.unionByName(filled)
+    refused = refused_keys(target, rows, key)
+    if first := refused.orderBy(key, "reason").limit(named).collect():
+        raise InsertRefused(f"{refused.count()} keys refused, the first: " + ", ".join(f"{r[0]} ({r['reason']})" for r in first))
+    stamp = (F.localtimestamp() if loaded_at is None else loaded_at).cast("timestamp_ntz")
+    given = {c: F.col(c) if c in rows.columns else F.lit(None) for c in target.columns}
+    given["loaded_at"] = F.coalesce(given["loaded_at"].cast("timestamp_ntz"), stamp)
+    return rows.select(*[value.cast(target.schema[c].dataType).alias(c) for c, value in given.items()])
 
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -21,11 +21,12 @@ def parse_files(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``parsed`` and ``valid`` to landed files.
 
     ``parsed``: the body is a JSON object without repeated keys. ``valid``: parsed, and its
-    ``error`` is absent or null.
+    ``error`` is absent or null. The parsed body comes out of a generator, so that expressions over it
+    use it as it is and do not parse the text again.
     """
     body = F.col("body")
     doc = F.col("doc")
-    return pages.withColumn("doc", J.parse_body(body)).withColumns(
+    return pages.select("*", F.explode(F.array(J.parse_body(body))).alias("doc")).withColumns(
         {"parsed": J.is_parsed(body, doc), "valid": J.is_parsed(body, doc) & ~J.has_error(doc)}
     )
 
@@ -46,19 +47,21 @@ def page_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def one_copy_per_page(valid_files: DataFrame) -> DataFrame:
-    """Keep one valid file per ``(load_id, page)`` and body; copies that differ are all kept.
+def one_copy_per_page(pages: DataFrame) -> DataFrame:
+    """Keep one file per ``(load_id, page)`` and body; copies that differ are all kept.
 
-    The least ``file_path`` is kept so the choice does not depend on task or listing order.
+    Pages that landed more than once are found from the file metadata; only their bodies are shuffled and
+    compared. The least ``file_path`` is kept, so the choice does not depend on task or listing order.
     """
+    again = pages.groupBy("load_id", "page").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     w = Window.partitionBy("load_id", "page", F.md5("body")).orderBy("file_path")
-    return valid_files.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    copies = pages.join(again, ["load_id", "page"], "left_semi").withColumn("_copy", F.row_number().over(w))
+    return pages.join(again, ["load_id", "page"], "left_anti").unionByName(copies.where("_copy = 1").drop("_copy"))
 
 
 def valid_files(pages: DataFrame, dedupe_copies: bool = True) -> DataFrame:
     """Parsed, error-free files; with ``dedupe_copies`` equal copies of a page count once."""
-    files = parse_files(pages).where("valid")
-    return one_copy_per_page(files) if dedupe_copies else files
+    return parse_files(one_copy_per_page(pages) if dedupe_copies else pages).where("valid")
 
 
 def explode_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -99,6 +102,16 @@ def typed_records(recs: DataFrame, spec: EntitySpec, keep: list[str]) -> DataFra
     return recs.select(*keep, *project_record(F.col("rec"), spec))
 
 
+def extract_fields(pages: DataFrame, entity: str, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Any fields of an entity's landed records, one row for each record that is an object; nothing is stored.
+
+    A field is a key path (``taskParameters.target``), an output name and a Spark type. All fields are read in one
+    projection. Keys match in exact case; a value that is absent, null or does not convert is NULL.
+    """
+    recs = records(pages.where(F.col("entity") == entity), keep=[]).where(J.is_object(F.col("rec")))
+    return recs.select(*[J.value_at(F.col("rec"), path, kind).alias(name) for path, name, kind in fields])
+
+
 def record_problems(pages: DataFrame) -> DataFrame:
     """Records in valid files that lack a usable id: not an object, no id key, or a null id."""
     recs = records(pages, keep=["entity", "load_id", "page"])

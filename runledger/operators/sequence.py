@@ -158,3 +158,19 @@ def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str,
     return local.join(offsets, [key, "_bucket"]).select(
         *df.columns, (F.col("_offset") + F.col("_local")).alias("running")
     )
+
+
+def running_sum(df: DataFrame, key: str, ts: str, value: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``running``: the sum of ``value`` over the rows of the key up to and including this one's ``ts``.
+
+    ``key`` and ``ts`` must be non-null, and together unique. Sums run per ``(key, bucket)``, and each bucket adds the
+    total of the key's earlier buckets, so no task holds a whole key.
+    """
+    bucketed = df.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
+    inner = Window.partitionBy(key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    totals = bucketed.groupBy(key, "_bucket").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return bucketed.withColumn("_local", F.sum(value).over(inner)).join(offsets, [key, "_bucket"]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias("running")
+    )

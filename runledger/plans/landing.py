@@ -123,6 +123,15 @@ def extract_run_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def extract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen task-run fields, two of them nested parameters, straight from raw pages."""
+    return P.extract_fields(_pages(spark, root), TASK_RUNS.name, [
+        ("id", "task_run_id", "string"), ("taskParameters.target", "target", "string"), ("status", "task_status", "string"),
+        ("numberOfAttempts", "attempts", "decimal(38,0)"), ("taskParameters.threads", "threads", "decimal(38,0)"),
+        ("startedAt", "started_at", "timestamp_ntz"),
+    ])
+
+
 def stage_task_runs_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Typed staging of every incoming task-run record, unconvertible values as NULL."""
     pages = _pages(spark, root).where(F.col("entity") == TASK_RUNS.name)

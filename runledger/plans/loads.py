@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from runledger.entities import ENTITIES, EntitySpec
 from runledger.functions import json as J
-from runledger.operators.merge import append_rows, latest_per_key, upsert_by_key
+from runledger.operators import pages as P
+from runledger.operators.merge import InsertRefused, latest_per_key, new_rows, upsert_by_key
 from runledger.plans.staging import record_rows, records_once, stage, stage_and_write
 from runledger.sources import tables as T
 from runledger.workspace import materialize, new_folder
@@ -92,7 +93,8 @@ def winners(staged: DataFrame, report: DataFrame, requests: DataFrame, spec: Ent
     Columns: the entity's table columns plus its origin ``load_id, page, position``.
     """
     recs = accepted_records(staged, report, spec)
-    latest = latest_per_key(recs.select(*ORIGIN, *spec.record_columns), "id", ORIGIN)
+    # Copies of a page that differ tie; the one with the least path counts, whatever order rows are read in.
+    latest = latest_per_key(recs.select(*ORIGIN, "file_path", *spec.record_columns), "id", [*ORIGIN, F.col("file_path").asc()])
     stamps = requests.select("load_id", F.col("requested_at").alias("loaded_at"))
     return latest.join(stamps, "load_id", "left").select(*spec.columns, *ORIGIN)
 
@@ -108,22 +110,24 @@ def merged_table(staged: DataFrame, report: DataFrame, requests: DataFrame, stor
     return upsert_by_key(stored.select(*spec.columns), latest, "id")
 
 
-def appended_table(staged: DataFrame, report: DataFrame, requests: DataFrame, stored: DataFrame,
-                   spec: EntitySpec) -> DataFrame:
-    """The stored table plus one new row per accepted record, copies of a page counted once."""
+def appended_rows(staged: DataFrame, report: DataFrame, requests: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One new row per accepted record, copies of a page counted once."""
     recs = accepted_records(staged, report, spec, once=True)
     stamps = requests.select("load_id", F.col("requested_at").alias("loaded_at"))
-    rows = recs.join(stamps, "load_id", "left").select(*spec.columns)
-    return append_rows(stored.select(*spec.columns), rows)
+    return recs.join(stamps, "load_id", "left").select(*spec.columns)
 
 
 @dataclass
 class LoadResult:
-    """What a load produced: the per-load report and the new table's location and rows."""
+    """What a load produced: the per-load report, the new table, and the values that kept loads out.
+
+    Report and quarantine are stored beside the table, as ``<table_path>_report`` and ``<table_path>_quarantine``.
+    """
 
     report: DataFrame
     table_path: str
     table: DataFrame
+    quarantine: DataFrame
 
 
 class LoadFailed(RuntimeError):
@@ -145,35 +149,62 @@ def load_entity(spark: SparkSession, pages: DataFrame, requests: DataFrame, stor
         staged = stage_and_write(spark, pages.where(F.col("entity") == spec.name), [spec])
     report = load_report(staged, requests.where(F.col("entity") == spec.name))
     if on_error == "fail":
-        bad = report.where((F.col("failed_pages") > 0) | ~F.col("accepted")).select("load_id").limit(10).collect()
-        if bad:
-            raise LoadFailed(f"{spec.name}: failed pages or rejected records in loads {[r.load_id for r in bad]}")
-    table = merged_table(staged, report, requests, stored, spec)
+        failed = report.where((F.col("failed_pages") > 0) | ~F.col("accepted")).select("load_id")
+        if first := failed.orderBy("load_id").limit(10).collect():
+            raise LoadFailed(f"{spec.name}: failed pages or rejected records in {failed.count()} loads, from load {first[0].load_id} on")
     path = output_path or new_folder(spark, spec.table)
-    T.write_table(table, path)
-    return LoadResult(report, path, T.read_entity_table(spark, path, spec))
+    T.write_table(report, f"{path}_report")
+    report = spark.read.schema(report.schema).parquet(f"{path}_report")
+    held_back = quarantined(staged, pages, spec)
+    T.write_table(held_back, f"{path}_quarantine")
+    T.write_table(merged_table(staged, report, requests, stored, spec), path)
+    return LoadResult(
+        report, path, T.read_entity_table(spark, path, spec), spark.read.schema(held_back.schema).parquet(f"{path}_quarantine")
+    )
+
+
+def quarantined(staged: DataFrame, pages: DataFrame, spec: EntitySpec) -> DataFrame:
+    """What keeps loads of an entity out: ``load_id, page, position, id, field, raw``, one row per bad value.
+
+    Records without a usable id have their problem as ``field`` and themselves as ``raw``. Only the files that
+    hold such records are parsed again.
+    """
+    bad = record_rows(staged).where((F.col("entity") == spec.name) & F.col("bad")).select("file_path").distinct()
+    files = pages.join(bad, "file_path", "left_semi")
+    columns = ["load_id", "page", "position", "id", "field", "raw"]
+    keyless = P.record_problems(files).select("load_id", "page", "position", F.lit(None).cast("string").alias("id"), F.col("problem").alias("field"), F.col("record").alias("raw"))
+    return P.cast_failures(files, [spec]).select(*columns).unionByName(keyless)
+
+
+@dataclass
+class Refresh:
+    """The combined report, the loads that finished by entity, and the errors of those that did not."""
+
+    report: DataFrame
+    loads: dict[str, LoadResult]
+    errors: dict[str, Exception]
 
 
 def refresh_all(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored: dict[str, DataFrame],
-                output_root: str | None = None) -> tuple[DataFrame, dict[str, LoadResult]]:
-    """Load the three entities independently over one landing set; return the combined report.
+                output_root: str | None = None) -> Refresh:
+    """Load the three entities independently over one landing set.
 
-    All entities share one staged parse of the landed files. A rejected load of one entity does
-    not affect the others; the three loads are submitted as concurrent Spark jobs, so a small
-    entity does not wait for a large one.
+    All entities share one staged parse of the landed files. Neither a rejected load nor an error in one entity
+    (an unreadable table, say) affects the others; errors are returned. The three loads are submitted as
+    concurrent Spark jobs, so a small entity does not wait for a large one.
     """
     staged = stage_and_write(spark, pages)
+    root = output_root or new_folder(spark, "refresh")
 
     def run(name: str) -> LoadResult:
         spec = ENTITIES[name]
-        path = None if output_root is None else f"{output_root}/{spec.table}"
-        return load_entity(spark, pages, requests, stored[name], spec, path, staged=staged)
+        return load_entity(spark, pages, requests, stored[name], spec, f"{root}/{spec.table}", staged=staged)
 
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         futures = {name: pool.submit(run, name) for name in ENTITIES}
-        results = {name: f.result() for name, f in futures.items()}
-    report = load_report(staged, requests)
-    return report, results
+    errors = {name: f.exception() for name, f in futures.items() if f.exception()}
+    done = {name: f.result() for name, f in futures.items() if name not in errors}
+    return Refresh(materialize(load_report(staged, requests), spark, "report"), done, errors)
 
 
 # Query entry points over a folder of tables ---------------------------------------------------
@@ -218,20 +249,46 @@ def refresh_all_query(spark: SparkSession, root: str) -> DataFrame:
     """Run the three loads over the landed pages, write all three tables, return the report."""
     pages, requests = T.landed_pages(spark, root), T.load_requests(spark, root)
     stored = {name: T.stored(spark, root, name) for name in ENTITIES}
-    report, _ = refresh_all(spark, pages, requests, stored)
-    return report
+    return refresh_all(spark, pages, requests, stored).report
 
 
 def append_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Append every accepted pipeline-run record as a new row, matching no ids."""
+    """Append every accepted pipeline-run record as a new row, matching no ids.
+
+    Only the new rows are written; the table then lies in two folders.
+    """
     spec = ENTITIES["pipeline_runs"]
-    pages, requests, stored = _inputs(spark, root, spec.name)
+    pages, requests, _ = _inputs(spark, root, spec.name)
     staged = stage_and_write(spark, pages.where(F.col("entity") == spec.name), [spec])
     report = load_report(staged, requests.where(F.col("entity") == spec.name))
-    rows = appended_table(staged, report, requests, stored, spec)
     path = new_folder(spark, "appended_pipeline_runs")
-    T.write_table(rows, path)
-    return T.read_entity_table(spark, path, spec)
+    T.write_table(appended_rows(staged, report, requests, spec), path)
+    return T.read_entity_table(spark, [T.table_path(root, spec.table), path], spec)
+
+
+def placeholder_runs(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ids of pipeline runs that landed task runs name but ``stored`` lacks."""
+    recs = P.records(pages.where(F.col("entity") == "task_runs"), dedupe_copies=False, keep=[]).where(J.is_object(F.col("rec")))
+    named = recs.select(F.try_variant_get("rec", "$.pipelineRunId", "string").alias("id")).where("id IS NOT NULL").distinct()
+    return named.join(stored.select("id"), "id", "left_anti")
+
+
+def insert_rows(spark: SparkSession, root: str, loaded_at: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Insert a placeholder run for every task run that arrived before its pipeline run.
+
+    The same insert is then tried again, which is refused and changes nothing.
+    """
+    spec = ENTITIES["pipeline_runs"]
+    stored = T.stored(spark, root, spec.name)
+    rows = materialize(placeholder_runs(T.landed_pages(spark, root), stored), spark, "placeholders")
+    path, stamp = new_folder(spark, "inserted_pipeline_runs"), F.lit(loaded_at).cast("timestamp_ntz")
+    T.write_table(new_rows(stored, rows, stamp), path)
+    table = T.read_entity_table(spark, [T.table_path(root, spec.table), path], spec)
+    try:
+        T.write_table(new_rows(table, rows, stamp), path, mode="append")
+    except InsertRefused:
+        pass
+    return table
 
 
 def state_as_of(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored: DataFrame,

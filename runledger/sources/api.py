@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, load_requests, read_landed_pages
 from runledger.workspace import new_folder
@@ -122,3 +123,69 @@ def fetch_api_pages(spark: SparkSession, root: str) -> DataFrame:
     landing = new_folder(spark, "landing")
     land_pages(fetch_pages(load_requests(spark, root), base_url), landing)
     return read_landed_pages(spark, landing)
+
+
+class PageBlock(InputPartition):
+    """Pages that one task fetches in turn."""
+
+    def __init__(self, first: int, last: int):
+        self.first, self.last = first, last
+
+
+class _PageReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.entity, self.base_url = options["entity"], options.get("base_url")
+        self.load_id, self.per_page = int(options.get("load_id", 0)), int(options.get("per_page", 100))
+        self.first = int(options.get("page", 1))
+        self.last, self.block = int(options.get("last_page", self.first)), int(options.get("pages_per_task", 10))
+
+    def partitions(self) -> list[PageBlock]:
+        starts = range(self.first, self.last + 1, self.block)
+        return [PageBlock(start, min(start + self.block - 1, self.last)) for start in starts]
+
+    def read(self, partition: PageBlock) -> Iterator[tuple]:
+        for page in range(partition.first, partition.last + 1):
+            body = http_fetch(self.base_url, self.entity, page, self.per_page)
+            path = f"landing/entity={self.entity}/load_id={self.load_id}/page-{page:06d}.json"
+            yield path, self.entity, self.load_id, page, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body
+
+
+class MetadataApi(DataSource):
+    """``spark.read.format("pipeline_metadata_api")``: pages of one entity as rows of the landed-pages schema.
+
+    Options: ``entity``; ``page`` (1) and ``last_page`` (the same); ``per_page`` (100); ``base_url``; ``load_id`` to stamp
+    rows with (0); ``pages_per_task`` (10). A failed request gives its error envelope as the body.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "pipeline_metadata_api"
+
+    def schema(self):
+        return LANDED_PAGES_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return _PageReader(dict(self.options))
+
+
+def fetch_entity(spark: SparkSession, entity: str, page: int = 1, per_page: int = 100, last_page: int | None = None,
+                 load_id: int = 0, base_url: str | None = None) -> DataFrame:
+    """One page of an entity, or all up to ``last_page``, in pages of ``per_page`` records.
+
+    Every read of the result asks the API again, so write it before reading it twice.
+    """
+    spark.dataSource.register(MetadataApi)
+    options = {"entity": entity, "page": page, "last_page": last_page or page, "per_page": per_page, "load_id": load_id}
+    reader = spark.read.format(MetadataApi.name()).options(**options)
+    return (reader.option("base_url", base_url) if base_url else reader).load()
+
+
+def fetch_entity_page(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the first page of the newest load request again: the response or its error envelope."""
+    newest = load_requests(spark, root).orderBy(F.desc("load_id")).first()
+    if newest is None:
+        return spark.createDataFrame([], LANDED_PAGES_SCHEMA)
+    landing = new_folder(spark, "landing")
+    land_pages(fetch_entity(spark, newest["entity"], newest["page_from"], newest["per_page"], load_id=newest["load_id"],
+                            base_url=spark.conf.get(BASE_URL_CONF, None)), landing)
+    return read_landed_pages(spark, landing)

@@ -58,9 +58,9 @@ def read_load_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOAD_REQUESTS_SCHEMA).parquet(path)
 
 
-def read_entity_table(spark: SparkSession, path: str, spec: EntitySpec) -> DataFrame:
-    """A typed entity table with its declared schema, columns in table order."""
-    return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+def read_entity_table(spark: SparkSession, path: str | list[str], spec: EntitySpec) -> DataFrame:
+    """A typed entity table with its declared schema, columns in table order; it may lie in several folders."""
+    return spark.read.schema(spec.schema).parquet(*([path] if isinstance(path, str) else path)).select(*spec.columns)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def table_ddl(name: str, path: str, spec: EntitySpec) -> str:
     cols = []
     for field in spec.schema.fields:
         kind = _DDL_TYPES[field.dataType.simpleString()]
-        cols.append(f"`{field.name}` {kind}{'' if field.nullable else ' NOT NULL'}")
+        default = " DEFAULT localtimestamp()" if field.name == "loaded_at" else ""
+        cols.append(f"`{field.name}` {kind}{'' if field.nullable else ' NOT NULL'}{default}")
     return f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet LOCATION '{path}'"
 
 

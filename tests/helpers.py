@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -57,11 +58,12 @@ def diff(a, b, n=5):
     return {"only_left": list((ca - cb).elements())[:n], "only_right": list((cb - ca).elements())[:n]}
 
 
-def duckdb_rows(root: str, sql: str, json_cols=()):
+def duckdb_rows(root: str, sql: str, json_cols=(), without=()):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for t in set(TABLES) - set(without):
+        path = f"{root}/{t}.parquet" + ("/*.parquet" if os.path.isdir(f"{root}/{t}.parquet") else "")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return norm_rows(res.fetchall(), json_cols, cols)

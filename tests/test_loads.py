@@ -62,23 +62,66 @@ def test_on_error_fail_raises_before_writing(spark, data_dir):
                           T.stored(spark, root, spec.name), spec, on_error="fail")
 
 
-def test_insert_rows_fills_missing_columns(spark, data_dir):
+def test_insert_is_refused_whole_or_fills_missing_columns(spark, data_dir):
     import datetime as dt
 
     from pyspark.sql import functions as F
 
-    from runledger.operators.merge import insert_rows, key_violations
+    from runledger.operators.merge import InsertRefused, new_rows
     from runledger.sources import tables as T
 
     stored = T.stored(spark, os.path.join(data_dir, "sf0.01"), "pipeline_runs")
-    # Made-up rows for the test: one new id and one repeating a stored id.
     some_id = stored.select("id").first()["id"]
-    rows = spark.createDataFrame([("new-run", "RUNNING"), (some_id, "SUCCESS")], "id string, run_status string")
-    out = insert_rows(stored, rows, F.lit(dt.datetime(2026, 12, 2)).cast("timestamp_ntz"))
-    assert out.count() == stored.count() + 2
-    new = out.where(F.col("id") == "new-run").first()
-    assert new["pipeline_id"] is None and new["loaded_at"] == dt.datetime(2026, 12, 2)
-    assert key_violations(out).where(F.col("id") == some_id).count() == 1
+    now, then = dt.datetime(2026, 12, 2), dt.datetime(2026, 11, 1)
+    stamp = F.lit(now).cast("timestamp_ntz")
+    # Made-up rows for the test.
+    rows = spark.createDataFrame([("new-run", "RUNNING", None), ("other", None, then)], "id string, run_status string, loaded_at timestamp_ntz")
+    added = {r["id"]: r for r in new_rows(stored, rows, stamp).collect()}
+    assert added["new-run"]["loaded_at"] == now and added["other"]["loaded_at"] == then and added["other"]["pipeline_id"] is None
+    for bad, reason in ((some_id, "stored"), (None, "null"), ("new-run", "repeated")):
+        with pytest.raises(InsertRefused, match=f"1 keys refused.*{bad} .{reason}"):
+            new_rows(stored, rows.unionByName(spark.createDataFrame([(bad,)], "id string"), allowMissingColumns=True), stamp)
+
+
+def test_placeholder_runs_are_inserted_once(spark, tables):
+    from collections import Counter
+
+    stored = _pd(tables, "stored_pipeline_runs").id
+    named = {brute.to_text(rec.get("pipelineRunId")) for _, _, rec in brute.records(_pd(tables, "landed_pages"), "task_runs", once=False) if isinstance(rec, dict)}
+    want = Counter(stored) + Counter(named - {None} - set(stored))
+    rows = loads.insert_rows(spark, tables).collect()
+    assert Counter(r["id"] for r in rows) == want
+    assert {str(r["loaded_at"]) for r in rows if r["id"] not in set(stored)} == {"2026-12-01 00:00:00"}
+
+
+def test_differing_copies_of_a_page_give_one_result(spark):
+    """Made-up pages: two files of one page that disagree, read in either order."""
+    import datetime as dt
+
+    from runledger.entities import PIPELINE_RUNS
+    from runledger.sources import tables as T
+
+    at = dt.datetime(2026, 10, 2)
+    page = lambda path, name: (path, "pipeline_runs", 1, 1, at, '{"results":[{"id":"r","pipelineName":"%s"}]}' % name)
+    requests = spark.createDataFrame([(1, "pipeline_runs", at, 1, 1, 100)], T.LOAD_REQUESTS_SCHEMA)
+    stored = spark.createDataFrame([], PIPELINE_RUNS.schema)
+    names = set()
+    for files in ([page("b", "B"), page("a", "A")], [page("a", "A"), page("b", "B")]):
+        pages = spark.createDataFrame(files, T.LANDED_PAGES_SCHEMA).coalesce(1)
+        names |= {r["pipeline_name"] for r in loads.load_entity(spark, pages, requests, stored, PIPELINE_RUNS).table.collect()}
+    assert names == {"A"}
+
+
+def test_load_leaves_report_and_quarantine_beside_the_table(spark, data_dir, tmp_path):
+    from runledger.entities import TASK_RUNS
+    from runledger.sources import tables as T
+
+    root, path = os.path.join(data_dir, "odd"), str(tmp_path / "task_runs")
+    loads.load_entity(spark, T.landed_pages(spark, root), T.load_requests(spark, root), T.stored(spark, root, "task_runs"), TASK_RUNS, path)
+    report = spark.read.parquet(f"{path}_report")
+    rejected = {r["load_id"] for r in report.where("NOT accepted").collect()}
+    held_back = {r["load_id"] for r in spark.read.parquet(f"{path}_quarantine").collect()}
+    assert rejected == held_back and rejected
 
 
 def test_refresh_all_writes_each_entity_as_its_load(spark, data_dir):
@@ -86,10 +129,25 @@ def test_refresh_all_writes_each_entity_as_its_load(spark, data_dir):
 
     root = os.path.join(data_dir, "sf0.01")
     stored = {name: T.stored(spark, root, name) for name in ENTITIES}
-    report, results = loads.refresh_all(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored)
-    assert report.count() == T.load_requests(spark, root).count()
+    done = loads.refresh_all(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored)
+    results = done.loads
+    assert done.report.count() == T.load_requests(spark, root).count() and not done.errors
     for name, query in [("pipeline_runs", loads.load_runs), ("task_runs", loads.load_task_runs),
                         ("operations", loads.load_operations)]:
         single = query(spark, root)
         assert results[name].table.exceptAll(single).count() == 0
         assert single.exceptAll(results[name].table).count() == 0
+
+
+def test_a_broken_entity_leaves_the_others(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from runledger.sources import tables as T
+
+    root = os.path.join(data_dir, "sf0.01")
+    stored = {name: T.stored(spark, root, name) for name in ENTITIES}
+    stored["operations"] = stored["operations"].withColumn("message", F.raise_error(F.lit("unreadable")).cast("string"))
+    done = loads.refresh_all(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored)
+    assert set(done.errors) == {"operations"} and set(done.loads) == {"pipeline_runs", "task_runs"}
+    assert done.report.count() == T.load_requests(spark, root).count()
+    assert done.loads["task_runs"].table.count() > 0

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from runledger.plans import approx, landing, lineage, loads, models, reports
+from runledger.plans import approx, diagnosis, history, landing, lineage, loads, models, reports
 
 QUERIES = [
     reports.account_usage, reports.branch_activity, reports.commit_reuse, reports.daily_run_counts,
@@ -30,7 +30,8 @@ QUERIES = [
     lineage.dependency_edges, lineage.critical_path,
     approx.approx_distinct_flows, approx.approx_daily_distinct_tasks, approx.approx_duration_percentiles,
     approx.approx_top_failing_tasks, models.task_failure_model, models.run_duration_anomalies,
-    models.completion_forecast, models.error_message_clusters,
+    models.completion_forecast, models.error_message_clusters, landing.extract_fields,
+    diagnosis.failed_run_diagnosis, diagnosis.peak_concurrency, history.changes_before_failure,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -71,3 +72,8 @@ def test_metadata_reports_skip_bodies(spark, root):
         for line in _plan(query(spark, root)).splitlines():
             if "ReadSchema" in line:
                 assert "body" not in line
+
+
+def test_bodies_are_parsed_once(spark, root):
+    plan = _plan(landing.flatten_results(spark, root))
+    assert plan.count("parseJson") == 2  # one for pages that landed once, one for copies

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -35,9 +36,33 @@ def test_refresh_takes_late_requests_and_restarts(spark, data_dir, tmp_path):
     refresh(known)
     pages.where(~odd_page).repartition(2).write.mode("append").parquet(landing)
     assert _rows(refresh(known)) == batch(known)
-    assert len(os.listdir(tmp_path / "state" / "history")) > 2
+    assert len(os.listdir(tmp_path / "state" / "records")) > 2
     whole = _rows(refresh(requests))
     assert whole == batch(requests)
-    versions = os.listdir(tmp_path / "state" / "current")
+    versions = os.listdir(tmp_path / "state" / "versions")
     assert _rows(refresh(requests)) == whole
-    assert os.listdir(tmp_path / "state" / "current") == versions
+    assert os.listdir(tmp_path / "state" / "versions") == versions
+
+
+def test_a_publish_writes_only_touched_buckets(spark, data_dir, tmp_path):
+    """Made-up pages: a load of one record after the stored table, then a bad record that takes the load back."""
+    root = os.path.join(data_dir, "sf0.01")
+    stored = T.stored(spark, root, PIPELINE_RUNS.name)
+    at = dt.datetime(2026, 10, 2)
+    requests = spark.createDataFrame([(1, "pipeline_runs", at, 1, 2, 100)], T.LOAD_REQUESTS_SCHEMA)
+    job = IncrementalRefresh(PIPELINE_RUNS, str(tmp_path / "landing"), str(tmp_path / "state"), buckets=8)
+    some_id = stored.select("id").first()["id"]
+
+    def land(page, body):
+        files = [(f"p{page}", "pipeline_runs", 1, page, at, body)]
+        spark.createDataFrame(files, T.LANDED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(job.landing_dir)
+        table = job.refresh(spark, requests, stored)
+        newest = max(os.listdir(tmp_path / "state" / "current"))
+        return table, [name for name in os.listdir(tmp_path / "state" / "current" / newest) if name.startswith("bucket=")]
+
+    _, first = land(3, '{"results":[]}')
+    assert len(first) == 8
+    table, second = land(1, '{"results":[{"id":"%s","pipelineName":"renamed"}]}' % some_id)
+    assert len(second) == 1 and table.where(F.col("id") == some_id).first()["pipeline_name"] == "renamed"
+    table, third = land(2, '{"results":[{"id":"x","createdAt":"n/a"}]}')
+    assert len(third) <= 2 and _rows(table) == _rows(stored)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from runledger.plans import diagnosis
 from runledger.plans import reports as R
 from tests.helpers import diff, duckdb_rows, same_multiset, spark_rows
 
@@ -51,6 +52,7 @@ def test_report_matches_sql(spark, tables, query, sql):
 
 
 EXTRA = [
+    (diagnosis.peak_concurrency, diagnosis.PEAK_CONCURRENCY_SQL),
     (R.task_retry_outcomes, R.TASK_RETRY_OUTCOMES_SQL),
     (R.operation_retries, R.OPERATION_RETRIES_SQL),
     (R.account_freshness, R.ACCOUNT_FRESHNESS_SQL),
