@@ -13,7 +13,9 @@ text than the rest: then the name is on a wrapper of the content.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,19 +33,27 @@ FURNITURE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
 CONTENT = frozenset(["article", "main"])
-_NAME = (
-    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
-    r"sponsored|subscribe|toolbar|widget)"
+#: Words in class, id and role attributes that mean furniture.
+FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
+    "sharing sidebar social sponsored subscribe toolbar widget".split()
 )
-#: Whole names in class, id and role attributes that mean furniture; "cookie-banner" does, "has-sidebar" does not.
-FURNITURE_NAMES = re.compile(rf"(?<!\S){_NAME}(?:[_-]+{_NAME})*(?!\S)")
+#: Beside these, a word tells how the element is laid out and not what it is, as in "has-sidebar".
+STATE_WORDS = frozenset("has no not with without is show hide hidden layout theme template enabled disabled open closed".split())
 RAISED = 2.0
 #: How many times the text outside, and its density, a named element must have to count as a wrapper.
 WRAPPER_TEXT, WRAPPER_DENSITY = 4, 2
 WINDOW = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+@lru_cache(4096)
+def names_furniture(names: str) -> bool:
+    """Whether one of some class names means furniture: "comment-list" and "site-footer" do, "has-sidebar" does not."""
+    parts = (set(re.split("[_-]+", name)) for name in names.lower().split())
+    return any(of & FURNITURE_WORDS and not of & STATE_WORDS for of in parts)
+
+
 class Place(NamedTuple):
     """Where a block stands: in furniture, in which outermost article, and in which innermost named element."""
     furniture: bool = False
@@ -63,7 +73,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, Place]] = []
+        self.open: list[tuple[str, Place, dict[str, int]]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where elements of each tag are open
         self.blocks = [Block(Place())]
         self.elements = 0
 
@@ -75,13 +86,20 @@ class _Blocks(HTMLParser):
         if last.text or last.place != self._place():
             self.blocks.append(Block(self._place()))
 
-    def _close(self, tag: str, within: frozenset[str] | None = None) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if within is not None and self.open[i][0] not in within:
-                return
+    def _push(self, tag: str, place: Place) -> None:
+        """Open an element, noting the paragraph and list item that only inline elements part from it."""
+        near = self.open[-1][2] if self.open and tag in INLINE else {}
+        if tag in ("p", "li"):
+            near = {tag: len(self.open)}
+        self.depths[tag].append(len(self.open))
+        self.open.append((tag, place, near))
+
+    def _close(self, depth: int | None) -> None:
+        while depth is not None and len(self.open) > depth:
+            self.depths[self.open.pop()[0]].pop()
+
+    def _close_near(self, tag: str) -> None:
+        self._close(self.open[-1][2].get(tag) if self.open else None)
 
     def handle_starttag(self, tag, attrs):
         self.blocks[-1].tags += 1
@@ -90,18 +108,18 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag not in INLINE:
-            self._close("p", INLINE)
+            self._close_near("p")
             if tag == "li":
-                self._close("li", INLINE)
+                self._close_near("li")
         self.elements += 1
         furniture, article, named = self._place()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         furniture = furniture or tag in FURNITURE or (tag == "header" and not article)
-        if tag not in ("html", "body") and FURNITURE_NAMES.search(names):
+        if tag not in ("html", "body") and names and names_furniture(names):
             named = self.elements
         if tag in CONTENT:
             article = article or self.elements
-        self.open.append((tag, Place(furniture, article, named)))
+        self._push(tag, Place(furniture, article, named))
         if tag not in INLINE or self._place() != self.blocks[-1].place:
             self._begin()
 
@@ -112,7 +130,7 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         self.blocks[-1].tags += 1
-        self._close(tag)
+        self._close(self.depths[tag][-1] if self.depths[tag] else None)
         if tag not in INLINE or self._place() != self.blocks[-1].place:
             self._begin()
 

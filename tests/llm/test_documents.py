@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import re
 import zlib
 from collections import Counter
@@ -246,6 +247,23 @@ def test_a_part_of_a_class_name_is_no_furniture(names):
     assert html_text.main_text(page).count("A long paragraph") == 24
 
 
+@pytest.mark.parametrize("names", ["comment-list", "comments-area", "sidebar-left", "ad-slot", "related-posts", "site-footer"])
+def test_compound_names_of_furniture_are_left_out(names):
+    extra = f"<div class='{names}'><p>Some words that do not belong to the story at all.</p></div>"
+    for page in (f"<article>{STORY}{extra}</article>", f"<body><div>{STORY}</div>{extra}</body>"):
+        text = html_text.main_text(page)
+        assert text.count("A long paragraph") == 24 and "do not belong" not in text
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth):
+        start = time.perf_counter()
+        assert html_text.main_text("<p><section>" + "<b>" * depth + "<div>x</div></i>" * depth).count("x") == depth
+        return time.perf_counter() - start
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_a_wrapper_named_as_furniture_keeps_its_dense_text():
     page = f"<body><h1>Title</h1><div class='widget'>{STORY}<div class='comments'><p>first!</div></div></body>"
     text = html_text.main_text(page)
