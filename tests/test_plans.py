@@ -76,4 +76,4 @@ def test_metadata_reports_skip_bodies(spark, root):
 
 def test_bodies_are_parsed_once(spark, root):
     plan = _plan(landing.flatten_results(spark, root))
-    assert plan.count("parseJson") == 2  # one for pages that landed once, one for copies
+    assert plan.count("parseJson") == 1
