@@ -219,7 +219,8 @@ def learn_pairs(texts: DataFrame) -> tuple[Broadcast, DataFrame, DataFrame]:
         texts.where("trained").mapInArrow(_word_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), spark, "word-counts"
     )
     tokens, distinct = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = singles.where(F.col("n") >= _least_count(singles, WORDS, tokens)).toArrow()
+    # Words that occur once are left to the join at any size of the corpus, as are such pairs.
+    common = singles.where(F.col("n") >= max(2, _least_count(singles, WORDS, tokens))).toArrow()
     words, counts = (common.column(c).to_numpy() for c in ("gram", "n"))
     order = np.argsort(words.view(np.uint64))
     bits = part_bits(tokens)
