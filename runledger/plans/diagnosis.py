@@ -46,11 +46,11 @@ def failed_run_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 PEAK_CONCURRENCY_SQL = """
 WITH t AS (SELECT DISTINCT id, connection_id, started_at, completed_at FROM stored_task_runs
            WHERE started_at IS NOT NULL AND (completed_at IS NULL OR completed_at > started_at)),
-e AS (SELECT connection_id, started_at AS at, 1 AS n FROM t UNION ALL SELECT connection_id, completed_at, -1 FROM t WHERE completed_at IS NOT NULL),
-m AS (SELECT connection_id, at, sum(n) AS n FROM e GROUP BY 1, 2),
-s AS (SELECT connection_id, at, sum(n) OVER (PARTITION BY connection_id ORDER BY at) AS running FROM m)
-SELECT connection_id, CAST(running AS BIGINT) AS peak, at AS peak_at FROM s
-QUALIFY row_number() OVER (PARTITION BY connection_id ORDER BY running DESC, at) = 1
+e AS (SELECT connection_id, started_at AS moment, 1 AS n FROM t UNION ALL SELECT connection_id, completed_at, -1 FROM t WHERE completed_at IS NOT NULL),
+m AS (SELECT connection_id, moment, sum(n) AS n FROM e GROUP BY 1, 2),
+s AS (SELECT connection_id, moment, sum(n) OVER (PARTITION BY connection_id ORDER BY moment) AS running FROM m)
+SELECT connection_id, CAST(running AS BIGINT) AS peak, moment AS peak_at FROM s
+QUALIFY row_number() OVER (PARTITION BY connection_id ORDER BY running DESC, moment) = 1
 """
 
 
