@@ -2,7 +2,8 @@
 
 Byte-level BPE never merges across the start of a run of spaces or line feeds, so a text's ids are
 the ids of its pieces cut there. Each worker encodes a piece once and then takes its ids from an
-array, which is several times faster than encoding every text anew and gives the same ids.
+array, which is several times faster than encoding every text anew and gives the same ids. A special
+token written out in a text gets its own id, as the tokenizer does by default; it must not contain blanks.
 """
 
 from __future__ import annotations
@@ -52,7 +53,6 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:

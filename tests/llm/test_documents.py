@@ -29,6 +29,7 @@ def made_up_texts() -> list[str | None]:
     long = words(ENGLISH + " one two three four five six seven eight nine ten", 3000).split()
     near = [*long[:200], "changed", *long[201:400]]
     texts = [None, "", "  \n\t ", "12 34 !!", "Word", "a  b　 c", "tab\t  x\r\n y  ", "é  ñ 日本 語"]
+    texts += ["a  <|endoftext|>  b<|endoftext|>\n<|endoftext|"]
     texts += [" ".join(long), " ".join(long[:400]), " ".join(near), " ".join(near).upper()]
     return texts + [words(FRENCH if i % 3 else ENGLISH, 5 + i) for i in range(40)] + ["same text again here ok"] * 5
 
@@ -51,9 +52,7 @@ def nothing(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    out = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -285,7 +284,7 @@ def test_pipeline_packs_what_all_stages_keep(spark, data_dir):
     documents = spark.read.parquet(f"{root}/documents.parquet")
     packed = corpus_pipeline.run(spark, root).cache()
     kept = packed.select("doc_id").distinct()
-    clean = documents.where("text RLIKE '[a-z]'").join(ngram_join.similar_documents(documents).where("doc_id = component_id"), "doc_id", "left_semi")
+    clean = documents.where(r"text RLIKE r'\p{L}'").join(ngram_join.similar_documents(documents).where("doc_id = component_id"), "doc_id", "left_semi")
     assert kept.exceptAll(clean.select("doc_id")).count() == 0
     assert kept.count() > 0.8 * clean.count()  # the mix takes small documents of large sources less than once
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
