@@ -286,5 +286,9 @@ def test_pipeline_packs_what_all_stages_keep(spark, data_dir):
     kept = packed.select("doc_id").distinct()
     clean = documents.where(r"text RLIKE r'\p{L}'").join(ngram_join.similar_documents(documents).where("doc_id = component_id"), "doc_id", "left_semi")
     assert kept.exceptAll(clean.select("doc_id")).count() == 0
-    assert kept.count() > 0.8 * clean.count()  # the mix takes small documents of large sources less than once
+    sized = clean.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+    rate = F.least(F.lit(1.0), F.first("target") / F.first("source_size"))
+    due = source_mix.mix_sources(sized).groupBy("source").agg((rate * F.count("*")).alias("due"))
+    left = clean.join(kept, "doc_id").groupBy("source").agg(F.count("*").alias("left"))
+    assert due.join(left, "source", "left").where("coalesce(left, 0) < due - 2").count() == 0  # as many as each source's rate asks
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
