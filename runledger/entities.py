@@ -47,10 +47,11 @@ def snake_case(key: str) -> str:
 class Field:
     key: str
     kind: str
+    name: str = ""  # column name, if not the key in snake_case
 
     @property
     def column(self) -> str:
-        return snake_case(self.key)
+        return self.name or snake_case(self.key)
 
     @property
     def spark_type(self):
