@@ -125,31 +125,41 @@ def _duration(start: str, end: str) -> Column:
 
 
 # A run is anomalous when it lies more than this many scaled median absolute deviations from its
-# pipeline's median duration; pipelines need this many completed runs to have a norm.
+# pipeline's median duration. Pipelines with few runs borrow their spread from all pipelines, whose
+# typical spread counts like that of this many runs.
 ANOMALY_THRESHOLD = 3.5
-MIN_RUNS = 10
+BORROWED_RUNS = 10
 QUANTILE_ACCURACY = 10000
 
 
+def _completed(runs: DataFrame) -> DataFrame:
+    return runs.select("pipeline_id", _duration("started_at", "completed_at").alias("d")).where("pipeline_id IS NOT NULL AND d IS NOT NULL")
+
+
 def duration_norms(runs: DataFrame) -> DataFrame:
-    """Per pipeline: completed runs, median duration and median absolute deviation."""
-    d = runs.where(F.col("pipeline_id").isNotNull()).select("pipeline_id", "id", _duration("started_at", "completed_at").alias("d")).where(
-        F.col("d").isNotNull())
-    med = d.groupBy("pipeline_id").agg(F.count("*").alias("runs"),
-                                      F.percentile_approx("d", 0.5, QUANTILE_ACCURACY).alias("median"))
-    dev = d.join(med.select("pipeline_id", "median"), "pipeline_id").groupBy("pipeline_id").agg(
-        F.percentile_approx(F.abs(F.col("d") - F.col("median")), 0.5, QUANTILE_ACCURACY).alias("mad"))
-    return med.join(dev, "pipeline_id")
+    """Per pipeline with a completed run: ``runs``, the ``median`` duration and the usual deviation from it (``mad``).
+
+    The deviation is the median one relative to the median duration, averaged with that of all pipelines by number of runs.
+    """
+    d = _completed(runs)
+    med = d.groupBy("pipeline_id").agg(F.count("*").alias("runs"), F.percentile_approx("d", 0.5, QUANTILE_ACCURACY).alias("median"))
+    share = F.try_divide(F.abs(F.col("d") - F.col("median")), F.abs("median"))
+    away = d.join(med.select("pipeline_id", "median"), "pipeline_id").select("pipeline_id", share.alias("share"))
+    middle = F.coalesce(F.percentile_approx("share", 0.5, QUANTILE_ACCURACY), F.lit(0.0))
+    usual = away.agg(middle.alias("usual")).first()["usual"]
+    blended = (F.col("runs") * F.col("own") + BORROWED_RUNS * usual) / (F.col("runs") + BORROWED_RUNS)
+    return med.join(away.groupBy("pipeline_id").agg(middle.alias("own")), "pipeline_id").select(
+        "pipeline_id", "runs", "median", (blended * F.abs("median")).alias("mad")
+    )
 
 
 def run_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Completed runs far outside their pipeline's normal duration (robust z-score on the MAD)."""
     runs = T.stored(spark, root, "pipeline_runs")
-    norms = duration_norms(runs).where(F.col("runs") >= MIN_RUNS)
     d = runs.select("id", "pipeline_id", "run_status", "started_at", _duration("started_at", "completed_at").alias(
         "duration_seconds")).where(F.col("duration_seconds").isNotNull())
     scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1e-6))
-    scored = d.join(norms, "pipeline_id").withColumn("score", (F.col("duration_seconds") - F.col("median")) / scale)
+    scored = d.join(duration_norms(runs), "pipeline_id").withColumn("score", (F.col("duration_seconds") - F.col("median")) / scale)
     return scored.where(F.abs("score") > ANOMALY_THRESHOLD).select(
         "id", "pipeline_id", "run_status", "started_at", "duration_seconds",
         F.col("median").alias("typical_seconds"), F.col("mad").alias("deviation_seconds"),
@@ -158,34 +168,47 @@ def run_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def completion_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted completion of each running pipeline run from its pipeline's median duration.
+# Durations of earlier runs are kept as this many evenly spaced quantiles per pipeline.
+DURATION_QUANTILES = 200
+
+
+def forecast_completion(runs: DataFrame) -> DataFrame:
+    """When each running run will complete: ``id, pipeline_id, started_at, expected_seconds, predicted_completed_at, basis``.
 
-    A pipeline with fewer than ``MIN_RUNS`` completed runs falls back to the median over all
-    pipelines. The run's task progress is reported beside the forecast.
+    A run that has been going for some time is compared only with earlier runs that lasted longer than that: it is expected
+    to take their median duration. They are those of its pipeline (``basis`` is ``pipeline``) or, if there are none, of all
+    pipelines (``all_pipelines``). A run that has outlasted every earlier one is expected to go on for as long again
+    (``age``). Now is the newest change in ``runs``, so no forecast lies before it.
     """
-    runs = T.stored(spark, root, "pipeline_runs")
-    norms = duration_norms(runs)
-    overall = runs.select(_duration("started_at", "completed_at").alias("d")).where(F.col("d").isNotNull()).agg(
-        F.percentile_approx("d", 0.5, QUANTILE_ACCURACY).alias("overall")).first()["overall"]
-    running = runs.where((F.col("run_status") == "RUNNING") & F.col("started_at").isNotNull()).select(
-        "id", "pipeline_id", "started_at")
+    now = runs.agg(F.max(F.greatest("updated_at", "created_at", "started_at", "completed_at")).alias("now")).first()["now"]
+    spread = F.percentile_approx("d", [i / DURATION_QUANTILES for i in range(DURATION_QUANTILES + 1)], QUANTILE_ACCURACY)
+    done = _completed(runs)
+    everywhere = F.lit(done.agg(spread.alias("all")).first()["all"] or []).cast("array<double>")
+    running = runs.where("run_status = 'RUNNING' AND started_at IS NOT NULL").select("id", "pipeline_id", "started_at")
+    age = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.lit(now).cast("timestamp_ntz")) / 1e6
+    aged = running.withColumn("age", age).join(done.groupBy("pipeline_id").agg(spread.alias("own")), "pipeline_id", "left")
+
+    def usual(durations: Column) -> Column:
+        longer = F.filter(durations, lambda d: d > F.col("age"))
+        return F.get(longer, F.floor(F.size(longer) / 2).cast("int"))
+
+    guesses = aged.select("*", usual(F.col("own")).alias("_own"), usual(everywhere).alias("_all"))
+    expected = F.coalesce("_own", "_all", 2 * F.col("age"))
+    return guesses.select(
+        "id", "pipeline_id", "started_at", expected.alias("expected_seconds"),
+        F.timestamp_add("MICROSECOND", F.ceil(expected * 1e6).cast("bigint"), F.col("started_at")).alias("predicted_completed_at"),
+        F.when(F.col("_own").isNotNull(), "pipeline").when(F.col("_all").isNotNull(), "all_pipelines").otherwise("age").alias("basis"),
+    )
+
+
+def completion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted completion of each running pipeline run, with the progress of its tasks beside it."""
     tasks = T.stored(spark, root, "task_runs").groupBy(F.col("pipeline_run_id").alias("id")).agg(
         F.count(F.when(F.col("status").isin("SUCCESS", "FAILED", "SKIPPED", "CANCELLED"), 1)).alias("tasks_finished"),
         F.count(F.when(F.col("status") == "RUNNING", 1)).alias("tasks_running"),
     )
-    good = F.col("runs") >= MIN_RUNS
-    joined = running.join(norms, "pipeline_id", "left").join(tasks, "id", "left")
-    expected = F.when(good, F.col("median")).otherwise(F.lit(overall).cast("double"))
-    return joined.select(
-        "id", "pipeline_id", "started_at",
-        expected.alias("expected_seconds"),
-        F.timestamp_add("MICROSECOND", (expected * 1e6).cast("bigint"), F.col("started_at")).alias("predicted_completed_at"),
-        F.when(good, "pipeline").otherwise("all_pipelines").alias("basis"),
-        F.coalesce("runs", F.lit(0)).alias("runs_used"),
-        F.coalesce("tasks_finished", F.lit(0)).alias("tasks_finished"),
-        F.coalesce("tasks_running", F.lit(0)).alias("tasks_running"),
-    )
+    forecast = forecast_completion(T.stored(spark, root, "pipeline_runs"))
+    return forecast.join(tasks, "id", "left").fillna(0, ["tasks_finished", "tasks_running"])
 
 
 # Variable parts of error text, masked so messages of one kind share a template: UUIDs, hex
@@ -203,8 +226,11 @@ ERROR_MASKS = [
 
 
 def error_template(text: Column) -> Column:
-    """The whole message with its variable parts masked."""
-    out = text
+    """A message with its variable parts masked, without its indented lines.
+
+    Those are the frames of a traceback or the rest of a statement, which differ between errors of one kind.
+    """
+    out = F.regexp_replace(F.trim(text), r"\n[ \t]+[^\n]*", "")
     for pattern, repl in ERROR_MASKS:
         out = F.regexp_replace(out, pattern, repl)
     return F.trim(out)

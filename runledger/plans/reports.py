@@ -941,7 +941,7 @@ WITH d AS (
   FROM stored_pipeline_runs
   WHERE pipeline_id IS NOT NULL AND started_at IS NOT NULL AND completed_at IS NOT NULL
 ), p AS (
-  SELECT pipeline_id, quantile_disc(duration, 0.95) AS p95 FROM d GROUP BY 1 HAVING count(*) >= 20
+  SELECT pipeline_id, quantile_disc(duration, 0.95) AS p95 FROM d GROUP BY 1
 )
 SELECT d.pipeline_id, d.day, count(*) AS completed,
        count(*) FILTER (WHERE d.duration <= p.p95) AS within_usual,
@@ -950,11 +950,11 @@ FROM d JOIN p USING (pipeline_id) GROUP BY 1, 2
 """
 
 
-def pipeline_daily_sla(spark: SparkSession, root: str, fraction: float = 0.95, min_runs: int = 20) -> DataFrame:
+def pipeline_daily_sla(spark: SparkSession, root: str, fraction: float = 0.95) -> DataFrame:
     """Per pipeline and day of completion: runs within and beyond the pipeline's usual duration.
 
     The usual duration is the pipeline's exact nearest-rank 95th percentile over all its timed
-    runs (repeats included); pipelines with fewer than 20 timed runs have no norm and no rows.
+    runs (repeats included). With fewer than 20 runs that is the longest one.
     """
     d = (
         _runs(spark, root)
@@ -963,7 +963,7 @@ def pipeline_daily_sla(spark: SparkSession, root: str, fraction: float = 0.95, m
                 _seconds_between(F.col("started_at"), F.col("completed_at")).alias("duration"))
         .where(F.col("duration").isNotNull())
     )
-    norm = nearest_rank_percentile(d, "pipeline_id", "duration", fraction).where(F.col("n") >= min_runs).select(
+    norm = nearest_rank_percentile(d, "pipeline_id", "duration", fraction).select(
         "pipeline_id", F.col("duration").alias("p95_seconds"))
     within = F.col("duration") <= F.col("p95_seconds")
     return d.join(norm, "pipeline_id").groupBy("pipeline_id", "day").agg(

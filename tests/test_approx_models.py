@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from runledger.entities import PIPELINE_RUNS
 from runledger.plans import approx as A
 from runledger.plans import models as M
 from runledger.sources import tables as T
@@ -95,6 +97,7 @@ def test_failure_model_beats_base_rate_on_held_out_rows(spark, data_dir):
 
 def test_duration_anomalies_are_far_from_their_pipeline_median(spark, tables):
     rows = M.run_duration_anomalies(spark, tables).collect()
+    assert rows
     for r in rows:
         assert abs(r["duration_seconds"] - r["typical_seconds"]) > M.ANOMALY_THRESHOLD * 1.4826 * r["deviation_seconds"] - 1e-6
 
@@ -104,7 +107,29 @@ def test_completion_forecast_covers_every_running_run(spark, tables):
     want = len(runs[(runs.run_status == "RUNNING") & runs.started_at.notna()])
     rows = M.completion_forecast(spark, tables).collect()
     assert len(rows) == want
-    assert all(r["predicted_completed_at"] >= r["started_at"] for r in rows)
+    assert all(r["predicted_completed_at"] >= runs.updated_at.max() for r in rows)
+
+
+def test_forecast_uses_earlier_runs_that_lasted_longer(spark):
+    """Made-up runs: now is 12:00; pipeline p took 10, 20, 60 or 100 minutes before, and q took 300."""
+    noon = dt.datetime(2026, 7, 1, 12)
+    row = lambda i, pipeline, start, minutes: {
+        "id": i, "pipeline_id": pipeline, "run_status": "SUCCESS" if minutes else "RUNNING", "started_at": start, "loaded_at": noon, "updated_at": noon,
+        "completed_at": start + dt.timedelta(minutes=minutes) if minutes else None}
+    ago = lambda minutes: noon - dt.timedelta(minutes=minutes)
+    rows = [row(f"p{m}", "p", ago(900), m) for m in (10, 20, 60, 100)] + [row("q300", "q", ago(900), 300)]
+    rows += [row("late", "p", ago(70), 0), row("later", "p", ago(200), 0), row("latest", "p", ago(400), 0), row("new", "unknown", ago(299), 0)]
+    table = spark.createDataFrame([{**dict.fromkeys(PIPELINE_RUNS.columns), **r} for r in rows], PIPELINE_RUNS.schema)
+    found = {r["id"]: (r["basis"], round(r["expected_seconds"] / 60)) for r in M.forecast_completion(table).collect()}
+    assert found == {"late": ("pipeline", 100), "later": ("all_pipelines", 300), "latest": ("age", 800), "new": ("all_pipelines", 300)}
+
+
+def test_tracebacks_of_one_error_share_a_kind(spark):
+    """Made-up messages."""
+    texts = ["exit code 3\nTraceback:\n  at a.run (x.py:1)\n  at b.run (y.py:2)", "exit code 14\nTraceback:\n  at c.run (z.py:9)",
+             "Traceback:\n  File x, line 3\n    f()\nKeyError: 'a'", "Traceback:\n  File y, line 8\nKeyError: 'b'", "exit code 3"]
+    kinds = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(M.error_template(F.col("t"))).collect()]
+    assert kinds[0] == kinds[1] and kinds[2] == kinds[3] and len(set(kinds)) == 3
 
 
 def test_error_clusters_cover_every_failure_text(spark, tables):
