@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, through a forest of random-projection trees.
 
 The trees are grown on a bounded sample; every vector is then filed in one leaf of each tree. A
-query walks all trees through one shared priority queue, nearest side first, until it has visited a
-share of the leaves and met enough vectors, and the vectors there are scored exactly.
+query walks all trees through one shared priority queue, nearest side first, until it has visited
+enough leaves, and the vectors there are scored exactly. How many leaves are enough is measured on the
+sample: so many that the asked share of true neighbours is met. Clustered vectors need far fewer than even ones.
 
 To find large inner products and not just near directions, vectors get one more component that
 makes them equally long; a query's is zero.
@@ -22,7 +23,7 @@ from runledger.operators.sequence import dense_index
 from runledger.workspace import materialize
 
 TREES, DEPTH, SAMPLE = 6, 6, 20_000
-VISITED = 0.3
+RECALL, MEASURED = 0.95, 256
 CHUNK = 8192
 FOUND = "query_row long, query_id long, vec_id long, row_index long, score double"
 
@@ -64,20 +65,34 @@ class Forest:
                 node[:, tree] = 2 * node[:, tree] + 1 + side[np.arange(len(vectors)), node[:, tree]]
         return node
 
-    def visits(self, queries: np.ndarray, least: int, share: float = VISITED) -> list[list[tuple[int, int]]]:
-        """For each query the ``(tree, leaf)`` pairs it opens, nearest first over all trees.
+    def fit_visits(self, sample: np.ndarray, k: int, recall: float) -> None:
+        """Set ``wanted``, the leaves to open for ``recall`` of the ``k`` nearest, measured on up to ``MEASURED`` of the sample."""
+        self.wanted = len(self.cuts) * (self.cuts.shape[1] + 1)
+        asked = np.arange(0, len(sample), -(-len(sample) // MEASURED) or 1)
+        if len(sample) <= k + 1:
+            return
+        scores = sample[asked] @ sample.T
+        scores[np.arange(len(asked)), asked] = -np.inf
+        near, leaves, turns = np.argpartition(scores, -k, axis=1)[:, -k:], self.leaves(sample), []
+        for opened, found in zip(self.visits(sample[asked], 0), near):
+            turn = np.zeros((len(self.cuts), 2 * self.cuts.shape[1] + 1), np.int64)
+            turn[tuple(np.array(opened).T)] = np.arange(1, len(opened) + 1)
+            turns.append(turn[np.arange(len(self.cuts)), leaves[found]].min(axis=1))
+        self.wanted = int(np.quantile(np.concatenate(turns), recall, method="higher"))
+
+    def visits(self, queries: np.ndarray, least: int) -> list[list[tuple[int, int]]]:
+        """For each query the ``(tree, leaf)`` pairs it opens, nearest first over all trees: ``wanted`` at least.
 
         It goes on until the leaves of one tree, which have no vector in common, hold ``least`` of the sample.
         """
         margins = np.einsum("qd,tnd->qtn", np.column_stack([queries, np.zeros(len(queries))]), self.normals) - self.cuts
         inner = self.cuts.shape[1]
-        wanted = int(np.ceil(share * len(self.cuts) * (inner + 1)))
         out = []
         for margin in margins:
             margin = margin.tolist()
             queue, opened = [(0.0, tree, 0) for tree in range(len(margin))], []
             met = [0] * len(margin)
-            while queue and (len(opened) < wanted or max(met) < least):
+            while queue and (len(opened) < self.wanted or max(met) < least):
                 far, tree, node = heapq.heappop(queue)
                 if node >= inner:
                     opened.append((tree, node))
@@ -144,12 +159,13 @@ def _rerank(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id, rank, vec_id, score`` (the inner product).
 
     ``vectors`` needs ``vec_id`` and ``vector`` (an array of finite doubles, not all zero); queries are
     the rows for which ``is_query`` holds, and a query finds every row but itself. Ties go to the
-    smaller ``vec_id``. The forest is fitted on about ``SAMPLE`` vectors and files all of them. A leaf is
+    smaller ``vec_id``. About a share of ``recall`` of the true neighbours is found. The forest is fitted on
+about ``SAMPLE`` vectors and files all of them. A leaf is
     scored in chunks of about ``CHUNK`` vectors, however many equal vectors it holds.
     """
     source = vectors.select("vec_id", "vector", is_query.alias("asks"))
@@ -157,8 +173,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     n = numbered.count()
     drawn = numbered.where(F.pmod(F.xxhash64("row_index"), F.lit(max(n, 1))) < SAMPLE).orderBy("row_index").select("vector")
     sample = matrix(drawn.toArrow().column("vector"))
+    forest = Forest(sample)
+    forest.fit_visits(sample, k, recall)
     filed = materialize(numbered.mapInArrow(
-        _file(Forest(sample), k), "tree long, leaf long, is_query boolean, vec_id long, row_index long, vector array<double>"
+        _file(forest, k), "tree long, leaf long, is_query boolean, vec_id long, row_index long, vector array<double>"
     ), vectors.sparkSession, "filed")
     # One row per leaf: how many chunks its vectors fill. A query meets every chunk of a leaf it opens.
     leaves = filed.where(~F.col("is_query")).groupBy("tree", "leaf").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))

@@ -46,3 +46,16 @@ def test_forest_reaches_its_recall_and_handles_few_rows(spark):
     assert found(ann_forest.nearest(table.where("vec_id < 1"), F.lit(True), 10)) == {}
     assert ann_forest.nearest(table.where("false"), F.lit(True), 10).count() == 0
     assert exact_topk.top_matches(table.select("vec_id", F.col("vector").cast("array<long>").alias("terms")).where("false"), F.lit(True), 3).count() == 0
+
+
+def test_clustered_vectors_need_few_leaves():
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(100, 32))[random.integers(0, 100, 8000)] + 0.3 * random.normal(size=(8000, 32))
+    forest = ann_forest.Forest(vectors)
+    forest.fit_visits(vectors, 10, 0.95)
+    leaves, met, hits = forest.leaves(vectors), [], []
+    for q, opened in zip(range(7, 8000, 80), forest.visits(vectors[7::80], 11)):
+        seen = np.any([leaves[:, tree] == leaf for tree, leaf in opened], axis=0)
+        met.append(seen.mean())
+        hits.append(seen[brute(vectors, q, 10)].mean())
+    assert np.mean(hits) >= 0.9 and np.mean(met) < 0.4
