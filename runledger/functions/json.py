@@ -155,6 +155,22 @@ def record_problem(rec: Column) -> Column:
     )
 
 
+def _plain_number(token: Column) -> Column:
+    """A number that JSON text writes as a double, such as ``1.0E2``, in plain digits where that is exact."""
+    whole, parts = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,30)")
+    digits = F.regexp_replace(parts.cast("string"), r"\.?0+$", "")
+    is_same = lambda exact: exact.cast("double") == token.try_cast("double")
+    return F.when(is_same(whole), whole.cast("string")).when(is_same(parts), F.regexp_replace(digits, "^$", "0")).otherwise(token)
+
+
+def comparable_text(value: Column) -> Column:
+    """A variant as text that is equal for equal JSON values: ``100``, ``100.0`` and ``1e2`` are one number."""
+    text = F.to_json(value)
+    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*"|[-+.0-9E]+|[^"]'), F.lit(0))
+    plain = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"^-?[0-9].*(E|\.0$)"), _plain_number(t)).otherwise(t)), "")
+    return F.when(text.rlike(r"[0-9](E|\.0(?![0-9]))"), plain).otherwise(text)
+
+
 def to_json_text(col: Column) -> Column:
-    """Re-serialize JSON text into Spark's canonical form, so equal JSON values compare equal."""
-    return F.to_json(F.try_parse_json(col))
+    """JSON text in a form in which equal JSON values compare equal."""
+    return comparable_text(F.try_parse_json(col))

@@ -49,40 +49,34 @@ def longest_chains(nodes: DataFrame, edges: DataFrame, weight: str | None = None
 
     A node with no out-edges has depth 0 and path = its weight. A node is resolved once all its
     successors are; nodes on a cycle or reaching one never resolve and get NULL. ``nodes`` has
-    ``id`` and, when ``weight`` is given, that column.
+    ``id`` and, when ``weight`` is given, that column. A round touches only nodes with a resolved
+    successor, not all that are still open.
     """
     w = F.col(weight).cast("double") if weight else F.lit(0.0)
-    outdeg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("outdeg"))
-    state = nodes.select("id", w.alias("w")).join(outdeg, "id", "left").select(
-        "id", "w", F.coalesce("outdeg", F.lit(0)).alias("outdeg"),
-        F.lit(0).cast("bigint").alias("done"), F.lit(None).cast("int").alias("succ_depth"),
-        F.lit(None).cast("double").alias("succ_path"),
-    )
-    state = _cut(state)
-    fresh = state.where(F.col("outdeg") == 0).select("id", F.lit(0).alias("depth"), F.col("w").alias("path"))
-    resolved = fresh
-    state = state.where(F.col("outdeg") > 0)
+    weighted = nodes.select(F.col("id").alias("src"), w.alias("w"))
+    outdeg = edges.groupBy("src").agg(F.count("*").alias("outdeg"))
+    links = _cut(edges.join(weighted.join(outdeg, "src"), "src"))
+    fresh = _cut(weighted.join(outdeg, "src", "left_anti").select(
+        F.col("src").alias("id"), F.lit(0).alias("depth"), F.col("w").alias("path")
+    ))
+    resolved, waiting = fresh, None
     while True:
-        bumps = (
-            edges.join(fresh.select(F.col("id").alias("dst"), "depth", "path"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.count("*").alias("n"), F.max("depth").alias("d"), F.max("path").alias("p"))
+        reached = links.join(fresh.withColumnRenamed("id", "dst"), "dst").select(
+            "src", "w", "outdeg", F.lit(1).cast("bigint").alias("done"), "depth", "path"
+        )
+        merged = (reached.unionByName(waiting) if waiting else reached).groupBy("src", "w", "outdeg").agg(
+            F.sum("done").alias("done"), F.max("depth").alias("depth"), F.max("path").alias("path")
+        )
+        touched, n_ready = materialize_counted(
+            merged.withColumn("_ready", F.col("done") == F.col("outdeg")), edges.sparkSession, "graph", "_ready"
         )
-        done = F.col("done") + F.coalesce("n", F.lit(0))
-        updated, n_ready = materialize_counted(state.join(bumps, "id", "left").select(
-            "id", "w", "outdeg", done.alias("done"),
-            F.greatest("succ_depth", "d").alias("succ_depth"),
-            F.greatest("succ_path", "p").alias("succ_path"),
-            (done == F.col("outdeg")).alias("_ready"),
-        ), edges.sparkSession, "graph", "_ready")
         if n_ready == 0:
-            break
-        fresh = updated.where("_ready").select(
-            "id", (F.col("succ_depth") + 1).alias("depth"), (F.col("w") + F.col("succ_path")).alias("path")
+            return nodes.select("id").join(resolved, "id", "left").select("id", "depth", "path")
+        fresh = touched.where("_ready").select(
+            F.col("src").alias("id"), (F.col("depth") + 1).alias("depth"), (F.col("w") + F.col("path")).alias("path")
         )
+        waiting = touched.where(~F.col("_ready")).drop("_ready")
         resolved = resolved.unionByName(fresh)
-        state = updated.where(~F.col("_ready")).drop("_ready")
-    return nodes.select("id").join(resolved, "id", "left").select("id", "depth", "path")
 
 
 def reachable(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
@@ -104,7 +98,7 @@ def reachable(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         closure = closure.unionByName(frontier)
 
 
-def trim_acyclic(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def trim_acyclic(edges: DataFrame) -> DataFrame:
     """Edges among nodes that can lie on a cycle: repeatedly drop nodes with no in- or out-edge."""
     current, n_current = materialize_counted(edges.select("src", "dst").distinct(), edges.sparkSession, "core")
     while True:
@@ -120,15 +114,43 @@ def trim_acyclic(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         current, n_current = kept, n_kept
 
 
-def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle with the least id of their strongly connected component and its size."""
-    core = trim_acyclic(nodes, edges)
-    closure = reachable(core)
-    on_cycle = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
-    back = closure.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = closure.join(back, ["src", "dst"], "left_semi")
-    return (
-        mutual.join(on_cycle.select(F.col("id").alias("src")), "src", "left_semi")
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.min("dst").alias("cycle_id"), F.count("*").alias("size"))
+def least_reaching(marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per node, the least mark that reaches it along the edges, from ``marks`` (``id``, ``mark``); others are left out."""
+    known = _cut(marks.select("id", "mark", F.lit(True).alias("_new")))
+    while True:
+        news = known.where("_new").select(F.col("id").alias("src"), "mark")
+        offers = edges.join(news, "src").groupBy(F.col("dst").alias("id")).agg(F.min("mark").alias("offer"))
+        better = F.col("offer").isNotNull() & (F.col("mark").isNull() | (F.col("offer") < F.col("mark")))
+        known, n_new = materialize_counted(
+            known.join(offers, "id", "full").select("id", F.least("mark", "offer").alias("mark"), better.alias("_new")),
+            edges.sparkSession, "marks", "_new",
+        )
+        if n_new == 0:
+            return known.select("id", "mark")
+
+
+def strongly_connected(edges: DataFrame) -> DataFrame:
+    """Nodes on a directed cycle with the least id of their strongly connected component and its size.
+
+    Every node takes the least id that reaches it. The nodes that in turn reach that id, through nodes with
+    the same one, are its component. Components found are removed until no cycle is left, so the tables hold
+    one row per node and edge, however large a component is.
+    """
+    core = trim_acyclic(edges)
+    found = core.select(F.col("src").alias("id"), F.col("dst").alias("mark")).where(F.lit(False))
+    while not core.isEmpty():
+        ends = core.select(F.col("src").alias("id")).union(core.select("dst")).distinct()
+        least = least_reaching(ends.withColumn("mark", F.col("id")), core)
+        sources, targets = (least.select(F.col("id").alias(end), F.col("mark").alias(f"{end}_mark")) for end in ("src", "dst"))
+        inner = _cut(core.join(sources, "src").join(targets, "dst").where("src_mark = dst_mark").select("src", "dst"))
+        back = inner.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        members = least_reaching(least.where("id = mark"), back)
+        found = found.unionByName(members)
+        core = trim_acyclic(inner.join(members.select(F.col("id").alias("src")), "src", "left_anti").join(
+            members.select(F.col("id").alias("dst")), "dst", "left_anti"
+        ))
+    sizes = found.groupBy("mark").agg(F.count("*").alias("size"))
+    loops = edges.where("src = dst").select(F.col("src").alias("id"), F.lit(True).alias("loop")).distinct()
+    return found.join(sizes, "mark").join(loops, "id", "left").where("size > 1 or loop").select(
+        "id", F.col("mark").alias("cycle_id"), "size"
     )

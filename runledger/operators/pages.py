@@ -185,7 +185,7 @@ def inconsistent_duplicates(pages: DataFrame) -> DataFrame:
     rec = F.col("rec")
     return (
         recs.where(J.is_object(rec))
-        .select("entity", "load_id", J.record_id(rec).alias("id"), F.to_json(rec).alias("record"))
+        .select("entity", "load_id", J.record_id(rec).alias("id"), J.comparable_text(rec).alias("record"))
         .where(F.col("id").isNotNull())
         .groupBy("entity", "load_id", "id")
         .agg(F.count("*").alias("copies"), F.countDistinct("record").alias("variants"))

@@ -56,7 +56,7 @@ def _differences(prefix: str, old: Column, new: Column) -> Column:
     keys = F.array_union(*[F.map_keys(o) for o in objects])
     values = lambda key: [F.try_element_at(o, key) for o in objects]
     text = lambda v: F.try_variant_get(v, "$", "string")
-    same = lambda key: F.equal_null(*[F.nullif(F.to_json(v), F.lit("null")) for v in values(key)])
+    same = lambda key: F.equal_null(*[F.nullif(J.comparable_text(v), F.lit("null")) for v in values(key)])
     return F.transform(F.filter(keys, lambda key: ~same(key)), lambda key: F.struct(
         F.concat(F.lit(f"{prefix}."), key).alias("item"), text(values(key)[0]).alias("old_value"), text(values(key)[1]).alias("new_value")
     ))

@@ -78,5 +78,4 @@ def critical_path(spark: SparkSession, root: str) -> DataFrame:
 
 def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Operations caught in circular dependencies, with their component's least id and size."""
-    nodes, edges = G.graph(_ops(spark, root))
-    return G.strongly_connected(nodes, edges)
+    return G.strongly_connected(G.graph(_ops(spark, root))[1])

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from runledger.entities import OPERATIONS
+from runledger.operators.graph import strongly_connected
 from runledger.plans import lineage as G
 from tests.helpers import diff, norm_rows, same_multiset, spark_rows
 
@@ -177,3 +178,16 @@ def test_dependency_cycles(spark, root):
             want.append((n, min(comp), len(comp)))
     got = spark_rows(G.dependency_cycles(spark, root))
     assert same_multiset(got, norm_rows(want)), diff(got, norm_rows(want))
+
+
+def test_cycles_of_cycles(spark):
+    """Rings of several sizes joined by one-way edges, with single nodes between them, each its own component."""
+    rings = [["d", "e", "f"], ["a", "b"], ["k"], ["m", "n", "o", "p"]]
+    edges = {(r[i], r[(i + 1) % len(r)]) for r in rings for i in range(len(r))}
+    edges |= {("b", "d"), ("f", "q"), ("q", "m"), ("d", "n"), ("p", "k"), ("z", "a"), ("m", "o")}
+    got = strongly_connected(spark.createDataFrame(sorted(edges), "src string, dst string"))
+    assert same_multiset(spark_rows(got), [(n, min(r), len(r)) for r in rings for n in r])
+
+
+def test_no_edges_no_cycles(spark):
+    assert strongly_connected(spark.createDataFrame([], "src string, dst string")).count() == 0

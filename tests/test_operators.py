@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from runledger.functions import json as J
 from runledger.operators import sequence as S
 
 
@@ -114,3 +115,14 @@ def test_running_count(spark, split_partitions):
         by_key[r[0]] = by_key.get(r[0], 0) + (1 if r[3] % 3 == 0 else 0)
         want[r[1]] = by_key[r[0]]
     assert got == want
+
+
+def test_equal_json_values_have_equal_text(spark):
+    groups = [
+        ["100", "1e2", "100.0", " 1.0E2"], ["-1.5e1", "-15"], ["1e-5", "0.00001"], ["0", "0.0", "-0e0"],
+        ['{"a": [1e3, "1.0E2 \\" 5.0"], "b": null}', '{"b":null,"a":[1000,"1.0E2 \\" 5.0"]}'],
+        ['"1e2"'], ["12345678901234567890"], ["12345678901234567891"], ["1e300"], ["null"], ['""'], ["[]"],
+    ]
+    rows = [(i, text) for i, texts in enumerate(groups) for text in texts]
+    got = spark.createDataFrame(rows, "i int, text string").select("i", J.to_json_text(F.col("text")).alias("t")).distinct().collect()
+    assert len(got) == len(groups) == len({r.t for r in got})
