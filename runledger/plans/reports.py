@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.entities import ENTITIES
+from runledger.operators.joins import left_join_parent
 from runledger.operators.merge import delete_where, key_violations, update_where
 from runledger.operators.sequence import rank_within, running_count, sessions, with_previous
 from runledger.sources import tables as T
@@ -572,10 +573,8 @@ def operations_enriched(spark: SparkSession, root: str) -> DataFrame:
     o = _ops(spark, root).select("id", "operation_status", "task_run_id", "pipeline_run_id")
     t = _tasks(spark, root).select(F.col("id").alias("task_run_id"), "task_name", F.col("status").alias("task_status"))
     r = _runs(spark, root).select(F.col("id").alias("pipeline_run_id"), "pipeline_id", "env_name", "run_status")
-    return (
-        o.join(t, "task_run_id", "left")
-        .join(r, "pipeline_run_id", "left")
-        .select("id", "operation_status", "task_name", "task_status", "pipeline_id", "env_name", "run_status")
+    return left_join_parent(left_join_parent(o, t, "task_run_id"), r, "pipeline_run_id").select(
+        "id", "operation_status", "task_name", "task_status", "pipeline_id", "env_name", "run_status"
     )
 
 
@@ -596,7 +595,7 @@ def orphan_operations(spark: SparkSession, root: str) -> DataFrame:
     o = _ops(spark, root).select("id", "task_run_id", "pipeline_run_id")
     t = _tasks(spark, root).select(F.col("id").alias("task_run_id")).distinct().withColumn("_t", F.lit(True))
     r = _runs(spark, root).select(F.col("id").alias("pipeline_run_id")).distinct().withColumn("_r", F.lit(True))
-    j = o.join(t, "task_run_id", "left").join(r, "pipeline_run_id", "left")
+    j = left_join_parent(left_join_parent(o, t, "task_run_id"), r, "pipeline_run_id")
     return (
         j.groupBy("id")
         .agg(F.bool_or(F.col("task_run_id").isNotNull() & F.col("_t").isNull()).alias("missing_task"),
@@ -618,7 +617,7 @@ def orphan_task_runs(spark: SparkSession, root: str) -> DataFrame:
     t = _tasks(spark, root).select("id", "pipeline_run_id")
     r = _runs(spark, root).select(F.col("id").alias("pipeline_run_id")).distinct().withColumn("_r", F.lit(True))
     return (
-        t.join(r, "pipeline_run_id", "left")
+        left_join_parent(t, r, "pipeline_run_id")
         .where(F.col("pipeline_run_id").isNull() | F.col("_r").isNull())
         .groupBy("id")
         .agg(F.min("pipeline_run_id").alias("pipeline_run_id"))

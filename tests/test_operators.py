@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import json as J
 from runledger.operators import sequence as S
+from runledger.operators.joins import left_join_parent
 
 
 @pytest.fixture
@@ -126,3 +127,17 @@ def test_equal_json_values_have_equal_text(spark):
     rows = [(i, text) for i, texts in enumerate(groups) for text in texts]
     got = spark.createDataFrame(rows, "i int, text string").select("i", J.to_json_text(F.col("text")).alias("t")).distinct().collect()
     assert len(got) == len(groups) == len({r.t for r in got})
+
+
+def test_rows_without_a_parent_key_are_spread(spark, split_partitions):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 7).cast("string").alias("parent"))
+        parents = spark.createDataFrame([("0", "a"), ("1", "b"), ("1", "c"), (None, "none")], "parent string, name string")
+        got = left_join_parent(rows, parents, "parent")
+        want = rows.join(parents, "parent", "left").select(got.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        sizes = got.where("parent is null").groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) > 4 and max(r["count"] for r in sizes) < 1500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
