@@ -3,7 +3,8 @@
 Vectors are numbered in id order and cut into blocks of consecutive vectors. A block keeps the
 greatest and least weight of each term, which bound any score in it. A query visits blocks in
 order of that bound, scores them through their forward index (the block's vectors, whole), and
-stops once the bound is below its k-th best score.
+stops once the bound is below its k-th best score. It begins with the blocks around its own place and
+carries the k-th best score found there to all others, which then return only what may still count.
 """
 
 from __future__ import annotations
@@ -15,25 +16,33 @@ from pyspark.sql import functions as F
 
 from runledger.llm.vectors import highest, matrix, usable
 from runledger.operators.sequence import dense_index
+from runledger.workspace import materialize
 
 BLOCK, RANGE, QUERIES = 512, 8192, 4096
 FOUND = "query_row long, query_id long, vec_id long, row_index long, score long"
+LOWEST = np.iinfo(np.int64).min
 
 
-def search_blocks(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, k: int, block: int = BLOCK):
+def search_blocks(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, k: int, block: int = BLOCK, least_score=LOWEST):
     """``(query, vector, score)`` arrays that hold each query's ``k`` best scores and all ties with the last.
 
     ``own`` is the place of each query among ``vectors``, which it must not find, or a place outside.
+    Scores below ``least_score`` (one for all or one for each query) are left out. A score beyond 64 bits
+    raises an ``OverflowError``.
     """
-    reach = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    kind = np.float64 if reach < 2**53 else np.int64
-    queries, vectors = queries.astype(kind), vectors.astype(kind)
-    lowest = -np.inf if kind is np.float64 else np.iinfo(np.int64).min
+    rough_queries, rough_vectors = queries.astype(np.float64), vectors.astype(np.float64)
+    reach = np.abs(rough_queries).max(initial=0) * np.abs(rough_vectors).max(initial=0) * queries.shape[1]
+    small = reach < 2**53
+    if small:
+        queries, vectors = rough_queries, rough_vectors
+    kind, lowest = (np.float64, -np.inf) if small else (np.int64, LOWEST)
     starts = np.arange(0, len(vectors), block)
-    most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    most, least = np.maximum.reduceat(rough_vectors, starts), np.minimum.reduceat(rough_vectors, starts)
+    bounds = np.maximum(rough_queries, 0) @ most.T + np.minimum(rough_queries, 0) @ least.T
+    bounds += 0 if small else reach * queries.shape[1] * 1e-15  # more than rounding can take away
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(queries), k), lowest, kind)
+    best = np.empty((len(queries), k), kind)
+    best[:] = np.reshape(least_score, (-1, 1))
     found = []
     for step in range(len(starts)):
         at = order[:, step]
@@ -45,6 +54,11 @@ def search_blocks(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, k:
             scores = queries[asked] @ vectors[starts[b] : starts[b] + block].T
             place = own[asked] - starts[b]
             inside = np.flatnonzero((place >= 0) & (place < scores.shape[1]))
+            if not small:
+                rough = rough_queries[asked] @ rough_vectors[starts[b] : starts[b] + block].T
+                rough[inside, place[inside]] = 0
+                if np.abs(rough).max() >= 2.0**63:
+                    raise OverflowError("inner products of these vectors exceed 64 bits")
             scores[inside, place[inside]] = lowest
             both = np.concatenate([best[asked], scores], axis=1)
             best[asked] = np.sort(np.partition(both, both.shape[1] - k, axis=1)[:, -k:], axis=1)
@@ -65,7 +79,8 @@ def _search(k: int):
             return pa.table({n: pa.array([], pa.int64()) for n in ("query_row", "query_id", "vec_id", "row_index", "score")})
         own = np.searchsorted(row, rows[asked])
         own[(own < len(row)) & (row[np.minimum(own, len(row) - 1)] != rows[asked])] = len(row)
-        query, at, score = search_blocks(terms[asked], own, vectors, k)
+        least_score = table.column("least_score").to_numpy()[asked]
+        query, at, score = search_blocks(terms[asked], own, vectors, k, least_score=least_score)
         top = highest(query, score, row[at], k)
         query, at = query[top], at[top]
         return pa.table({
@@ -75,27 +90,37 @@ def _search(k: int):
     return run
 
 
+def _found_elsewhere(stored: DataFrame, asked: DataFrame, near: DataFrame, k: int, ranges: int, groups: int) -> DataFrame:
+    """What queries find outside their own range that is no worse than the ``k`` matches ``near`` them."""
+    reached = near.groupBy(F.col("query_row").alias("row_index")).agg(
+        F.when(F.count("*") == k, F.min("score")).otherwise(LOWEST).alias("least_score")
+    )
+    parts = F.sequence(F.lit(0), F.lit(ranges - 1)).cast("array<long>")
+    sent = asked.drop("least_score").join(reached, "row_index", "left").fillna(LOWEST, "least_score").withColumn(
+        "part", F.explode(F.array_remove(parts, F.col("part")))
+    ).withColumn("group", F.pmod(F.xxhash64("row_index"), F.lit(groups)).cast("int"))
+    dealt = stored.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return dealt.unionByName(sent).groupBy("part", "group").applyInArrow(_search(k), FOUND)
+
+
 def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id, rank, vec_id, score``.
 
     ``vectors`` needs ``vec_id`` and ``terms`` (an array of long); a shorter vector counts as ending
     in zeros. Queries are the rows for which ``is_query`` holds. A query finds every row but itself, so
     a repeated id is a query and a result each time. Ties go to the smaller ``vec_id``. A task compares
-    at most ``RANGE`` vectors with about ``QUERIES`` queries.
+    at most ``RANGE`` vectors with their own queries, or with about ``QUERIES`` others.
     """
     numbered = dense_index(vectors.select("vec_id", "terms", is_query.alias("asks")), [F.col("vec_id"), F.col("terms")])
     n, asking = numbered.agg(F.count("*"), F.count_if("asks")).first()
     ranges, groups = max(1, -(-n // RANGE)), max(1, -(-asking // QUERIES))
-    columns = ["part", "group", "is_query", "vec_id", "row_index", "terms"]
-    stored = numbered.select(
-        "*", F.floor(F.col("row_index") / RANGE).alias("part"), F.lit(False).alias("is_query"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-    )
-    asked = numbered.where("asks").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1)).cast("array<long>")).alias("part"), F.lit(True).alias("is_query"),
-        F.pmod(F.xxhash64("row_index"), F.lit(groups)).cast("int").alias("group"),
-    )
-    found = stored.select(columns).unionByName(asked.select(columns)).groupBy("part", "group").applyInArrow(_search(k), FOUND)
+    placed = numbered.withColumn("part", F.floor(F.col("row_index") / RANGE))
+    stored = placed.select("*", F.lit(False).alias("is_query"), F.lit(LOWEST).alias("least_score"))
+    asked = placed.where("asks").select("*", F.lit(True).alias("is_query"), F.lit(LOWEST).alias("least_score"))
+    found = stored.unionByName(asked).groupBy("part").applyInArrow(_search(k), FOUND)
+    if ranges > 1:
+        found = materialize(found, vectors.sparkSession, "near-matches")
+        found = found.unionByName(_found_elsewhere(stored, asked, found, k, ranges, groups))
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "row_index")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -21,7 +21,7 @@ def found(result) -> dict[int, list[int]]:
     return out
 
 
-@pytest.mark.parametrize("scale", [3, 10**9])
+@pytest.mark.parametrize("scale", [3, 10**8])
 def test_exact_search_finds_all_with_ties(spark, monkeypatch, scale):
     monkeypatch.setattr(exact_topk, "RANGE", 100)
     vectors = np.random.default_rng(1).integers(-3, 4, (350, 6)) * scale
@@ -31,6 +31,28 @@ def test_exact_search_finds_all_with_ties(spark, monkeypatch, scale):
     assert got == {q: brute(vectors, q, 5) for q in range(0, 350, 20)}
 
 
+@pytest.mark.parametrize("scale", [1, 10**7])
+def test_blocks_below_the_bound_are_left_out(scale):
+    random = np.random.default_rng(5)
+    vectors = np.sort(random.integers(0, 100, 4000))[:, None] + random.integers(0, 5, (4000, 8))
+    vectors, queries = vectors * scale, random.integers(1, 9, (30, 8)) * scale
+    query, at, score = exact_topk.search_blocks(queries, np.full(30, 4000), vectors, 10, block=100)
+    assert len(query) < 30 * 400
+    scores = queries @ vectors.T
+    for q in range(30):
+        tenth = np.sort(scores[q])[-10]
+        assert set(at[query == q]) == set(np.flatnonzero(scores[q] >= tenth))
+        assert (score[query == q] == scores[q][at[query == q]]).all()
+        found = exact_topk.search_blocks(queries[q : q + 1], np.array([4000]), vectors, 10, 100, np.array([tenth + 1]))
+        assert set(found[1]) == set(np.flatnonzero(scores[q] > tenth))
+
+
+def test_scores_beyond_64_bits_are_refused():
+    large = np.full((3, 4), 2**31)
+    with pytest.raises(OverflowError):
+        exact_topk.search_blocks(large, np.arange(3), large, 1)
+
+
 @pytest.mark.parametrize("n", [10, 21])
 def test_forest_finds_all_others_in_a_small_table(spark, n):
     vectors = np.random.default_rng(3).normal(size=(n, 64))
