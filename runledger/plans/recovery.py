@@ -16,17 +16,15 @@ from runledger.sources import tables as T
 from runledger.workspace import materialize, new_folder
 
 
-def bad_records(staged: DataFrame, pages: DataFrame) -> DataFrame:
+def bad_records(staged: DataFrame) -> DataFrame:
     """The records that keep their loads out, as sent: ``entity, load_id, page, position, reason, record``.
 
     The reason is ``not_object``, ``missing_id``, ``null_id`` or the keys whose values do not convert. Copies of a page count
-    once. Only files that hold such records are parsed again.
+    once.
     """
     reason = F.coalesce("problem", F.concat_ws(", ", "bad_fields")).alias("reason")
-    bad = records_once(staged).where("bad").select("file_path", "position", reason)
-    files = pages.join(bad.select("file_path").distinct(), "file_path", "left_semi")
-    return P.records(files, dedupe_copies=False).join(bad, ["file_path", "position"]).select(
-        "entity", "load_id", "page", "position", "reason", F.to_json("rec").alias("record")
+    return records_once(staged).where("bad").select(
+        "entity", "load_id", "page", "position", reason, F.to_json("bad_record").alias("record")
     )
 
 
@@ -38,7 +36,7 @@ def recover(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored:
     quarantined, current_ids``, the last being the ids whose row now comes from this load.
     """
     staged = stage_and_write(spark, pages)
-    T.write_table(bad_records(staged, pages), T.table_path(output_root, "bad_records"))
+    T.write_table(bad_records(staged), T.table_path(output_root, "bad_records"))
     good = staged.where(F.col("position").isNull() | (F.col("problem").isNull() & (F.size("bad_fields") == 0)))
     every_load = requests.select("load_id", "entity", F.lit(True).alias("accepted"))
     current = []

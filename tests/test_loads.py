@@ -151,3 +151,22 @@ def test_a_broken_entity_leaves_the_others(spark, data_dir):
     assert set(done.errors) == {"operations"} and set(done.loads) == {"pipeline_runs", "task_runs"}
     assert done.report.count() == T.load_requests(spark, root).count()
     assert done.loads["task_runs"].table.count() > 0
+
+
+def test_held_back_values_come_from_the_staged_rows_alone(spark):
+    """Made-up pages: a bad value and a record without an id, landed twice alike and once with another value."""
+    import datetime as dt
+
+    from runledger.entities import PIPELINE_RUNS
+    from runledger.plans.staging import stage_and_write
+    from runledger.sources import tables as T
+    from tests.test_plans import _plan
+
+    body = '{"results":[{"id":"a","createdAt":"%s"},{"pipelineName":"p"},{"id":"b"}]}'
+    files = [(name, "pipeline_runs", 1, 1, dt.datetime(2026, 10, 1), body % value) for name, value in (("x", "soon"), ("y", "soon"), ("z", "late"))]
+    held_back = loads.quarantined(stage_and_write(spark, spark.createDataFrame(files, T.LANDED_PAGES_SCHEMA)), PIPELINE_RUNS)
+    missing = (1, 1, 1, None, "missing_id", '{"pipelineName":"p"}')
+    want = [(1, 1, 0, "a", "createdAt", '"late"'), (1, 1, 0, "a", "createdAt", '"soon"'), missing, missing]
+    assert sorted(map(tuple, held_back.collect()), key=repr) == sorted(want, key=repr)
+    plan = _plan(held_back)
+    assert "Join" not in plan and "body:string" not in plan
