@@ -19,12 +19,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from runledger.entities import EntitySpec
-from runledger.plans.loads import load_report, merged_table
+from runledger.plans.loads import load_report, winners
 from runledger.plans.staging import stage
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, read_entity_table
 
@@ -32,6 +32,7 @@ FILES = (
     "file_path string, load_id long, page int, valid boolean, n_records long, position int, problem string, "
     "bad_fields array<string>, buckets array<int>"
 )
+SLICES = 8  # tasks that write a large bucket
 
 
 def _with_numbers(schema: StructType, *names: str) -> StructType:
@@ -71,7 +72,7 @@ class IncrementalRefresh:
     def take_in(self, spark: SparkSession) -> None:
         """Stage every landed file not yet taken in and append it to the history; then stop."""
         query = (
-            stage(self.stream(spark), [self.spec])
+            self._staged(self.stream(spark))
             .writeStream.foreachBatch(self._append)
             .option("checkpointLocation", self.folder("checkpoint"))
             .trigger(availableNow=True)
@@ -79,6 +80,9 @@ class IncrementalRefresh:
         )
         query.awaitTermination()
 
+    def _staged(self, pages: DataFrame) -> DataFrame:
+        return stage(pages, [self.spec]).drop("body_md5", "bad_record")
+
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to the history: its records by bucket, then a row for each of its files.
 
@@ -89,7 +93,7 @@ class IncrementalRefresh:
         if self._exists(spark, self.folder("files", name, "_SUCCESS")):
             return
         rows = self.folder("records", name)
-        batch.withColumn("bucket", self.bucket(F.col("id"))).repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(rows)
+        batch.withColumn("bucket", self.bucket(F.col("id"))).repartition("bucket").write.partitionBy("bucket").mode("overwrite").option("compression", "zstd").parquet(rows)
         written = spark.read.schema(_with_numbers(batch.schema, "bucket")).parquet(rows)
         bad = F.col("problem").isNotNull() | (F.size("bad_fields") > 0)
         written.groupBy("file_path", "load_id", "page").agg(
@@ -105,7 +109,7 @@ class IncrementalRefresh:
 
     def records(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         """The staged records of some buckets; no others are read."""
-        schema = stage(spark.createDataFrame([], LANDED_PAGES_SCHEMA), [self.spec]).schema
+        schema = self._staged(spark.createDataFrame([], LANDED_PAGES_SCHEMA)).schema
         path = self.folder("records")
         if not self._exists(spark, path):
             return spark.createDataFrame([], schema)
@@ -122,7 +126,7 @@ class IncrementalRefresh:
         through = files.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
         number, before = self._latest(spark)
         if before is None:
-            self._write(stored.select(*self.spec.columns), self.folder("base"))
+            self._write(self._dealt(stored.select(*self.spec.columns)), self.folder("base"))
             places, changed = {}, list(range(self.buckets))
         else:
             places = {row["bucket"]: row["folder"] for row in spark.read.parquet(self.folder("versions", before, "buckets")).collect()}
@@ -137,8 +141,8 @@ class IncrementalRefresh:
         version = f"v={number + 1:08d}"
         if changed:
             base = read_entity_table(spark, self.folder("base"), self.spec) if len(changed) == self.buckets else self._base(spark, changed)
-            table = merged_table(self.records(spark, changed), load_report(files, requests), requests, base, self.spec)
-            self._write(table, self.folder("current", version))
+            latest = winners(self.records(spark, changed), load_report(files, requests), requests, self.spec)
+            self._write(self._merged(base, latest.select(*self.spec.columns)), self.folder("current", version))
         places |= {bucket: version for bucket in changed}
         covered.write.mode("overwrite").parquet(self.folder("versions", version, "requests"))
         spark.createDataFrame(list(places.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(
@@ -146,8 +150,22 @@ class IncrementalRefresh:
         spark.createDataFrame([(through,)], "through long").coalesce(1).write.mode("overwrite").parquet(self.folder("versions", version, "through"))
         return self._read(spark, places)
 
-    def _write(self, table: DataFrame, path: str) -> None:
-        table.withColumn("bucket", self.bucket(F.col("id"))).repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(path)
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket, all of an id in one task; a large bucket is shared by several tasks."""
+        share = F.pmod(F.hash("id"), F.lit(SLICES)).alias("slice")
+        return rows.select("*", self.bucket(F.col("id")).alias("bucket"), share).repartition("bucket", "slice")
+
+    def _merged(self, base: DataFrame, latest: DataFrame) -> DataFrame:
+        """Base rows whose id has no landed record, and the latest records.
+
+        Rows are moved once, to the task that writes them, and compared there.
+        """
+        rows = self._dealt(base.withColumn("landed", F.lit(False)).unionByName(latest.withColumn("landed", F.lit(True))))
+        replaced = F.max("landed").over(Window.partitionBy("bucket", "slice", "id"))
+        return rows.withColumn("replaced", replaced).where(F.col("landed") | ~F.col("replaced")).drop("landed", "replaced")
+
+    def _write(self, dealt: DataFrame, path: str) -> None:
+        dealt.drop("slice").write.partitionBy("bucket").mode("overwrite").option("compression", "zstd").parquet(path)
 
     def _base(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         schema = _with_numbers(self.spec.schema, "bucket")

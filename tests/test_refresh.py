@@ -66,3 +66,17 @@ def test_a_publish_writes_only_touched_buckets(spark, data_dir, tmp_path):
     assert len(second) == 1 and table.where(F.col("id") == some_id).first()["pipeline_name"] == "renamed"
     table, third = land(2, '{"results":[{"id":"x","createdAt":"n/a"}]}')
     assert len(third) <= 2 and _rows(table) == _rows(stored)
+
+
+def test_a_publish_moves_stored_rows_once(spark, tmp_path):
+    """Made-up rows: a repeated id that is replaced, and a repeated one that stays."""
+    from tests.test_plans import _plan
+
+    at = dt.datetime(2026, 10, 2)
+    row = lambda key, name: {"id": key, "pipeline_name": name, "loaded_at": at}
+    for folder, rows in (("base", [row("a", "old"), row("a", "older"), row("b", "old"), row("b", "old")]), ("latest", [row("a", "new"), row("c", "new")])):
+        spark.createDataFrame([{c: r.get(c) for c in PIPELINE_RUNS.columns} for r in rows], PIPELINE_RUNS.schema).write.parquet(str(tmp_path / folder))
+    base, latest = (T.read_entity_table(spark, str(tmp_path / folder), PIPELINE_RUNS) for folder in ("base", "latest"))
+    merged = IncrementalRefresh(PIPELINE_RUNS, str(tmp_path / "landing"), str(tmp_path / "state"))._merged(base, latest)
+    assert _plan(merged).count("\nArguments: hashpartitioning") == 1
+    assert sorted((r["id"], r["pipeline_name"]) for r in merged.collect()) == [("a", "new"), ("b", "old"), ("b", "old"), ("c", "new")]
