@@ -292,3 +292,14 @@ def test_pipeline_packs_what_all_stages_keep(spark, data_dir):
     left = clean.join(kept, "doc_id").groupBy("source").agg(F.count("*").alias("left"))
     assert due.join(left, "source", "left").where("coalesce(left, 0) < due - 2").count() == 0  # as many as each source's rate asks
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_long_columns_are_read_in_small_slices():
+    import pyarrow as pa
+
+    from runledger.llm.words import text_slices
+
+    texts = ["é" * 50_000, None, "", "word " * 100_000] + ["a b"] * 200_000
+    slices = list(text_slices(pa.array(texts)))
+    assert b"".join(data.tobytes() for _, data, _ in slices) == "".join(t or "" for t in texts).encode()
+    assert all(len(data) <= 300_000 or len(bounds) == 2 for _, data, bounds in slices)
