@@ -170,3 +170,25 @@ def test_held_back_values_come_from_the_staged_rows_alone(spark):
     assert sorted(map(tuple, held_back.collect()), key=repr) == sorted(want, key=repr)
     plan = _plan(held_back)
     assert "Join" not in plan and "body:string" not in plan
+
+
+def test_rows_that_stay_are_not_moved_by_a_load(spark, tmp_path):
+    """Made-up rows: many new ids, one of which replaces a repeated row; the new rows are too many to be sent to all tasks."""
+    from pyspark.sql import functions as F
+
+    from runledger.operators.merge import upsert_by_key
+    from tests.test_plans import _plan
+
+    spark.createDataFrame([("a", "old"), ("a", "older"), ("b", "old"), ("b", "old"), (None, "old")], "id string, v string").write.parquet(str(tmp_path / "stored"))
+    spark.range(20000).select(F.when(F.col("id") == 0, "a").otherwise(F.sha1(F.col("id").cast("string"))).alias("id"), F.lit("new").alias("v")).write.parquet(str(tmp_path / "new"))
+    stored, new = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "new"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        merged = upsert_by_key(stored, new)
+        assert "hashpartitioning" not in _plan(merged)
+        kept = merged.where("v <> 'new'").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, kept), key=repr) == [("b", "old"), ("b", "old"), (None, "old")]
+    assert merged.where("id = 'a'").collect() == [("a", "new")] and merged.count() == 20003
