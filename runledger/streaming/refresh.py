@@ -19,12 +19,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from runledger.entities import EntitySpec
-from runledger.plans.loads import load_report, winners
+from runledger.operators.merge import without_keys
+from runledger.plans.loads import accepted_records, load_report, winners
 from runledger.plans.staging import stage
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, read_entity_table
 
@@ -141,8 +142,9 @@ class IncrementalRefresh:
         version = f"v={number + 1:08d}"
         if changed:
             base = read_entity_table(spark, self.folder("base"), self.spec) if len(changed) == self.buckets else self._base(spark, changed)
-            latest = winners(self.records(spark, changed), load_report(files, requests), requests, self.spec)
-            self._write(self._merged(base, latest.select(*self.spec.columns)), self.folder("current", version))
+            records, report = self.records(spark, changed), load_report(files, requests)
+            latest = winners(records, report, requests, self.spec).select(*self.spec.columns)
+            self._write(self._merged(base, latest, accepted_records(records, report, self.spec)), self.folder("current", version))
         places |= {bucket: version for bucket in changed}
         covered.write.mode("overwrite").parquet(self.folder("versions", version, "requests"))
         spark.createDataFrame(list(places.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(
@@ -155,14 +157,13 @@ class IncrementalRefresh:
         share = F.pmod(F.hash("id"), F.lit(SLICES)).alias("slice")
         return rows.select("*", self.bucket(F.col("id")).alias("bucket"), share).repartition("bucket", "slice")
 
-    def _merged(self, base: DataFrame, latest: DataFrame) -> DataFrame:
-        """Base rows whose id has no landed record, and the latest records.
+    def _merged(self, base: DataFrame, latest: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+        """Base rows whose id has no landed record, and the latest records; ``ids`` may give the ids of these.
 
-        Rows are moved once, to the task that writes them, and compared there.
+        Base rows lie by bucket already and are written by the tasks that read them, unless very many are replaced.
         """
-        rows = self._dealt(base.withColumn("landed", F.lit(False)).unionByName(latest.withColumn("landed", F.lit(True))))
-        replaced = F.max("landed").over(Window.partitionBy("bucket", "slice", "id"))
-        return rows.withColumn("replaced", replaced).where(F.col("landed") | ~F.col("replaced")).drop("landed", "replaced")
+        kept = without_keys(base, latest if ids is None else ids)
+        return kept.withColumn("bucket", self.bucket(F.col("id"))).unionByName(self._dealt(latest).drop("slice"))
 
     def _write(self, dealt: DataFrame, path: str) -> None:
         dealt.drop("slice").write.partitionBy("bucket").mode("overwrite").option("compression", "zstd").parquet(path)
