@@ -184,21 +184,48 @@ def _links(size: int, percent: int):
     return run
 
 
-def _occupants(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """``group_id, set_key``: the members of every group and the sets for which it opens.
+def _placed(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``block, set_key, own``: the shared blocks with the group their set belongs to.
 
-    A set belongs to the group of its most common block. The matrix holds each group's distinct
-    blocks; a set is compared with each higher group that holds as many of its blocks as any linked
-    set must share with it.
+    A set belongs to the group of its most common block. Copies that differ in that very block would lie in many groups
+    and each be compared with most of them, so they are gathered, twice, as a group that was joined holds more blocks.
     """
     common = shared.groupBy("block").agg(F.count("*").alias("n"))
     rows = shared.join(common, "block")
     own = rows.groupBy("set_key").agg(F.max(F.struct("n", "block")).alias("own"))
-    placed = materialize(rows.join(own, "set_key").select("block", "set_key", "own"), shared.sparkSession, "placed")
+    top = rows.join(own, "set_key").select("block", "set_key", "own", (F.col("block") == F.col("own.block")).alias("top"))
+    placed = materialize(top, shared.sparkSession, "first-placed")
+    for _ in range(2):
+        placed = materialize(_gathered(placed, classes), shared.sparkSession, "placed")
+    return placed
+
+
+def _gathered(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Sets moved to the highest group in which their ``top`` block occurs, if it holds as many of their blocks as a
+    linked set must."""
+    highest = placed.groupBy("block").agg(F.max("own").alias("home"))
+    higher = placed.where("top").join(highest, "block").where("home > own").select("set_key", "home")
+    held = placed.select("block", F.col("own").alias("home")).distinct()
+    moved = placed.select("block", "set_key").join(higher, "set_key").join(held, ["block", "home"]).groupBy("set_key", "home").agg(
+        F.count("*").alias("n")
+    ).join(classes, "set_key").where(F.col("n") >= F.col("equal_blocks")).select("set_key", "home")
+    return placed.join(moved, "set_key", "left").select("block", "set_key", F.coalesce("home", "own").alias("own"), "top")
+
+
+def _overlaps(placed: DataFrame) -> DataFrame:
+    """``set_key, other``: a row for each block that a set shares with a higher group."""
     matrix = placed.select("block", F.col("own").alias("other")).distinct()
-    overlap = placed.join(matrix, "block").where(F.col("other") > F.col("own")).groupBy(
-        F.col("other.block").alias("group_id"), "set_key"
-    ).agg(F.count("*").alias("n"))
+    return placed.join(matrix, "block").where(F.col("other") > F.col("own")).select("set_key", "other")
+
+
+def _occupants(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``group_id, set_key``: the members of every group and the sets for which it opens.
+
+    The matrix holds each group's distinct blocks; a set is compared with each higher group that holds as many of its
+    blocks as any linked set must share with it.
+    """
+    placed = _placed(shared, classes)
+    overlap = _overlaps(placed).groupBy(F.col("other.block").alias("group_id"), "set_key").agg(F.count("*").alias("n"))
     visits = overlap.join(classes, "set_key").where(F.col("n") >= F.col("equal_blocks")).select("group_id", "set_key")
     return visits.unionByName(placed.select(F.col("own.block").alias("group_id"), "set_key")).distinct()
 

@@ -303,3 +303,14 @@ def test_long_columns_are_read_in_small_slices():
     slices = list(text_slices(pa.array(texts)))
     assert b"".join(data.tobytes() for _, data, _ in slices) == "".join(t or "" for t in texts).encode()
     assert all(len(data) <= 300_000 or len(bounds) == 2 for _, data, bounds in slices)
+
+
+def test_near_copies_are_gathered_in_few_groups(spark):
+    """Made-up blocks: 400 copies of one text, each of which lost about half of its twelve blocks."""
+    draw = random.Random(5)
+    held = [(block, key) for key in range(400) for block in range(12) if draw.random() < 0.5]
+    shared = spark.createDataFrame(held, "block long, set_key long")
+    classes = shared.select("set_key", F.col("set_key").alias("first_id"), F.lit(1).alias("equal_blocks")).distinct()
+    occupants = ngram_join._occupants(shared, classes)
+    assert occupants.select("set_key").distinct().count() == classes.count()
+    assert occupants.count() < 1.1 * classes.count()
