@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.entities import ENTITIES, SPARK_TYPES, STRING, EntitySpec, Field
 from runledger.operators import pages as P
 from runledger.operators.merge import latest_per_key, upsert_by_key
+from runledger.operators.places import PLACE, with_places
 from runledger.plans.loads import ORIGIN, accepted_records, load_entity, load_report, winners
 from runledger.plans.staging import record_rows, records_once, stage, stage_and_write
 from runledger.sources import tables as T
@@ -43,7 +44,8 @@ def recover(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored:
     for name, table in stored.items():
         spec = ENTITIES[name]
         latest = materialize(winners(good, every_load, requests, spec), spark, "winners")
-        T.write_table(upsert_by_key(table.select(*spec.columns), latest), T.table_path(output_root, spec.table))
+        place = [c for c in table.columns if c == PLACE]
+        T.write_table(upsert_by_key(table.select(*spec.columns, *place), latest), T.table_path(output_root, spec.table))
         current.append(latest.groupBy("load_id").agg(F.count("*").alias("current_ids")))
     ids = current[0]
     for more in current[1:]:
@@ -57,7 +59,7 @@ def recover(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored:
 
 def recover_rejected_loads(spark: SparkSession, root: str) -> DataFrame:
     """Load the good records of loads that were rejected for a few bad ones; what came of each load."""
-    stored = {name: T.stored(spark, root, name) for name in ENTITIES}
+    stored = {name: with_places(T.stored(spark, root, name)) for name in ENTITIES}
     return recover(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored, new_folder(spark, "recovered"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.entities import ENTITIES
 from runledger.operators.merge import latest_per_key
+from runledger.operators.places import with_places
 from runledger.plans.loads import refresh_all
 from runledger.sources import tables as T
 from runledger.workspace import materialize, new_folder
@@ -50,7 +51,7 @@ def updated_summary(summary: DataFrame, before: dict[str, DataFrame], after: dic
 def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed pages into the three tables and write the summary of the results beside them."""
     output = new_folder(spark, "refresh")
-    stored = {name: T.stored(spark, root, name) for name in ENTITIES}
+    stored = {name: with_places(T.stored(spark, root, name)) for name in ENTITIES}
     done = refresh_all(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored, output)
     for error in done.errors.values():
         raise error

@@ -25,6 +25,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from runledger.entities import EntitySpec
 from runledger.operators.merge import without_keys
+from runledger.operators.places import with_places
 from runledger.plans.loads import accepted_records, load_report, winners
 from runledger.plans.staging import stage
 from runledger.sources.tables import LANDED_PAGES_SCHEMA, read_entity_table
@@ -144,7 +145,7 @@ class IncrementalRefresh:
             base = read_entity_table(spark, self.folder("base"), self.spec) if len(changed) == self.buckets else self._base(spark, changed)
             records, report = self.records(spark, changed), load_report(files, requests)
             latest = winners(records, report, requests, self.spec).select(*self.spec.columns)
-            self._write(self._merged(base, latest, accepted_records(records, report, self.spec)), self.folder("current", version))
+            self._write(self._merged(with_places(base), latest, accepted_records(records, report, self.spec)), self.folder("current", version))
         places |= {bucket: version for bucket in changed}
         covered.write.mode("overwrite").parquet(self.folder("versions", version, "requests"))
         spark.createDataFrame(list(places.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(
@@ -160,7 +161,7 @@ class IncrementalRefresh:
     def _merged(self, base: DataFrame, latest: DataFrame, ids: DataFrame | None = None) -> DataFrame:
         """Base rows whose id has no landed record, and the latest records; ``ids`` may give the ids of these.
 
-        Base rows lie by bucket already and are written by the tasks that read them, unless very many are replaced.
+        Base rows lie by bucket already and are written by the tasks that read them.
         """
         kept = without_keys(base, latest if ids is None else ids)
         return kept.withColumn("bucket", self.bucket(F.col("id"))).unionByName(self._dealt(latest).drop("slice"))

@@ -192,3 +192,26 @@ def test_rows_that_stay_are_not_moved_by_a_load(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(map(tuple, kept), key=repr) == [("b", "old"), ("b", "old"), (None, "old")]
     assert merged.where("id = 'a'").collect() == [("a", "new")] and merged.count() == 20003
+
+
+def test_rows_that_stay_are_not_moved_when_very_many_are_replaced(spark, tmp_path):
+    """Made-up rows in several files: every third id is replaced, and no table is small enough to be sent to all tasks."""
+    from pyspark.sql import functions as F
+
+    from runledger.operators.merge import without_keys
+    from runledger.operators.places import with_places
+    from tests.test_plans import _plan
+
+    name = F.when(F.col("id") % 1000 != 1, F.concat(F.lit("run "), F.floor(F.col("id") / 2).cast("string")))
+    spark.range(0, 20000, numPartitions=3).select(name.alias("id"), F.col("id").alias("v")).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    new = spark.range(0, 30000, 3).select(F.concat(F.lit("run "), F.col("id").cast("string")).alias("id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_keys(with_places(stored), new.union(new))
+        assert "hashpartitioning" not in _plan(kept) and kept.columns == stored.columns
+        got = sorted(row["v"] for row in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [v for v in range(20000) if v % 1000 == 1 or v // 2 % 3]
