@@ -215,3 +215,22 @@ def test_rows_that_stay_are_not_moved_when_very_many_are_replaced(spark, tmp_pat
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == [v for v in range(20000) if v % 1000 == 1 or v // 2 % 3]
+
+
+def shuffles_by_id(spark, monkeypatch, query, root) -> int:
+    """How often the last table that ``query`` writes takes a shuffle by id where no table can be sent to all tasks."""
+    from tests.test_plans import _plan
+
+    plans, write = [], loads.T.write_table
+    monkeypatch.setattr(loads.T, "write_table", lambda df, *rest, **options: (plans.append(_plan(df)), write(df, *rest, **options)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query(spark, root)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return plans[-1].count("hashpartitioning(id#")
+
+
+def test_a_load_shuffles_only_landed_records_by_id(spark, data_dir, monkeypatch):
+    assert shuffles_by_id(spark, monkeypatch, loads.load_task_runs, os.path.join(data_dir, "sf0.001")) == 1
