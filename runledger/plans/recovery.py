@@ -122,4 +122,5 @@ def backfill(spark: SparkSession, pages: DataFrame, requests: DataFrame, stored:
 def backfill_new_column(spark: SparkSession, root: str, entity: str = "task_runs", key: str = "schemaVersion",
                         column: str = "schema_version", kind: str = STRING) -> DataFrame:
     """The entity's table after loading all landed pages, with a column for the newly sent key."""
-    return backfill(spark, T.landed_pages(spark, root), T.load_requests(spark, root), T.stored(spark, root, entity), ENTITIES[entity], key, column, kind)
+    stored = with_places(T.stored(spark, root, entity))
+    return backfill(spark, T.landed_pages(spark, root), T.load_requests(spark, root), stored, ENTITIES[entity], key, column, kind)

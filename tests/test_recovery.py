@@ -91,3 +91,9 @@ def test_a_new_column_can_have_a_type_and_must_be_new(spark):
     for key, column in (("status", "other"), ("other", "status")):
         with pytest.raises(ValueError, match="already"):
             recovery.with_field(TASK_RUNS, key, column)
+
+
+def test_a_backfill_shuffles_only_landed_records_by_id(spark, data_dir, monkeypatch):
+    from tests.test_loads import shuffles_by_id
+
+    assert shuffles_by_id(spark, monkeypatch, recovery.backfill_new_column, f"{data_dir}/sf0.001") == 1
